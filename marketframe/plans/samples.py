@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from marketframe.operators import samples as sample_ops
 from marketframe.plans.features import load_featured_bars
 from marketframe.session import new_work_dir
-from marketframe.sources.stages import write_stage
+from marketframe.schemas import TRAINING_SAMPLES
+from marketframe.sources.stages import read_stage, write_stage
 
 SCALER_COLUMNS = ["symbol", "column_name", "data_min", "data_max"]
 SAMPLE_COLUMNS = ["symbol", "trade_date", "x", "y", "split", "fold"]
@@ -17,13 +18,15 @@ SAMPLE_COLUMNS = ["symbol", "trade_date", "x", "y", "split", "fold"]
 def samples_to_stage(featured: DataFrame, stage_dir: str) -> DataFrame:
     """Write samples (partitioned by symbol) with their scaler ranges beside them.
 
+    Returns the stored samples, scaler range columns included.
+
     ``stage_dir/samples`` holds the samples and ``stage_dir/scalers`` one row
     per (symbol, column) with the range the samples were scaled with.
     """
     spark = featured.sparkSession
     samples = sample_ops.one_step_samples(featured)
     write_stage(samples, f"{stage_dir}/samples")
-    stored = spark.read.parquet(f"{stage_dir}/samples")
+    stored = read_stage(spark, f"{stage_dir}/samples", TRAINING_SAMPLES)
     ranges = stored.groupBy("symbol").agg(
         *[F.first(f"{c}_{b}").alias(f"{c}_{b}")
           for c in sample_ops.SCALED_COLUMNS for b in ("min", "max")])
@@ -32,13 +35,14 @@ def samples_to_stage(featured: DataFrame, stage_dir: str) -> DataFrame:
                  F.col(f"{c}_max").alias("data_max")) for c in sample_ops.SCALED_COLUMNS]))
     (ranges.select("symbol", stacked.alias("r")).select("symbol", "r.*")
      .write.mode("overwrite").parquet(f"{stage_dir}/scalers"))
-    return stored.select(SAMPLE_COLUMNS)
+    return stored
 
 
 def prepare_training_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scaled one-step samples per symbol with split and fold, saved with their scalers."""
     featured = load_featured_bars(spark, base_dir)
-    return samples_to_stage(featured, new_work_dir(spark, "training_samples"))
+    stored = samples_to_stage(featured, new_work_dir(spark, "training_samples"))
+    return stored.select(SAMPLE_COLUMNS)
 
 
 def training_set_sizes(spark: SparkSession, base_dir: str) -> DataFrame:

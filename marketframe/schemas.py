@@ -116,3 +116,15 @@ FEATURED_COLUMNS = [f.name for f in FEATURED_BARS.fields]
 
 # The experiment log row as the tuning job writes it.
 EXPERIMENT_ROW_COLUMNS = [f.name for f in EXPERIMENT_LOG.fields]
+
+# Training samples stage: one-step inputs, scaled target, split, fold and the
+# scaler ranges each symbol was scaled with.
+TRAINING_SAMPLES = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("trade_date", T.DateType()),
+    T.StructField("x", T.ArrayType(T.ArrayType(T.DoubleType()))),
+    T.StructField("y", T.DoubleType()),
+    T.StructField("split", T.StringType()),
+    T.StructField("fold", T.LongType()),
+] + [T.StructField(f"{c}_{b}", T.DoubleType())
+     for c in ("vol_moving_avg", "adj_close_rolling_med", "volume") for b in ("min", "max")])

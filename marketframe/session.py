@@ -10,7 +10,9 @@ warehouse directory, so that local runs and tests still work.
 from __future__ import annotations
 
 import uuid
+from types import ModuleType
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -41,3 +43,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(*modules: ModuleType) -> None:
+    """Serialize the code of ``modules`` into the tasks that use it.
+
+    Python UDFs then run on executors that do not have this package
+    installed; shipping it with ``--py-files`` works as well.
+    """
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
