@@ -50,7 +50,11 @@ def score_requests(requests: DataFrame, served: DataFrame) -> DataFrame:
     ranges, for reports that look inside a prediction.  The symbol is matched
     exactly, with case and spaces; a NULL symbol matches nothing.
     """
-    parsed = parse_requests(distinct_requests(requests))
+    return score_parsed(parse_requests(distinct_requests(requests)), served)
+
+
+def score_parsed(parsed: DataFrame, served: DataFrame) -> DataFrame:
+    """Score already parsed, distinct requests (batch or streaming)."""
     joined = join_models(parsed, served.select(SERVING_COLUMNS), "left")
     return (_finish(joined)
             .select("request_id", "symbol", F.col("served_model_id").alias("model_id"),
