@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.dates import parse_trade_date
 from marketframe.functions.numbers import nan_to_null, round_half_away
 from marketframe.functions.symbols import symbol_from_path
+from marketframe.operators.joins import lookup_join
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "adj_close"]
 
@@ -57,23 +58,34 @@ def bars_of_files(lines: DataFrame) -> DataFrame:
     Lines with an invalid date are left out; when a date repeats within a file
     the largest line_no wins, which also collapses repeated loads.  Prices
     keep their values with NaN as NULL; volume is rounded half away from zero.
+
+    The lines are hash-partitioned by symbol once; the last-line window (keyed
+    by symbol, file and date) runs inside that partitioning, and so can every
+    later per-symbol window, so ingest and features share one exchange.  A
+    symbol's lines here come from few files, each bounded by the calendar.
     """
-    dated = with_symbol_and_date(lines).filter(F.col("trade_date").isNotNull())
-    latest_line = F.max_by(
-        F.struct(*[nan_to_null(F.col(c)).alias(c) for c in PRICE_COLUMNS],
-                 round_half_away(F.col("volume")).alias("volume")),
-        F.col("line_no"))
-    return (dated.groupBy("file_path", "symbol", "trade_date")
-            .agg(latest_line.alias("bar"))
-            .select("file_path", "symbol", "trade_date", "bar.*"))
+    dated = (with_symbol_and_date(lines)
+             .filter(F.col("trade_date").isNotNull())
+             .repartition("symbol"))
+    last_line = Window.partitionBy("symbol", "file_path", "trade_date").orderBy(
+        F.col("line_no").desc())
+    return (dated.withColumn("_rank", F.row_number().over(last_line))
+            .filter(F.col("_rank") == 1)
+            .select("file_path", "symbol", "trade_date",
+                    *[nan_to_null(F.col(c)).alias(c) for c in PRICE_COLUMNS],
+                    round_half_away(F.col("volume")).alias("volume")))
 
 
 def latest_file_lines(lines: DataFrame) -> DataFrame:
-    """Only the lines of each symbol's latest delivered file."""
+    """Only the lines of each symbol's latest delivered file.
+
+    The list of latest files has one row per symbol; it is broadcast when its
+    size is checked to be small, and shuffled otherwise.
+    """
     latest = (delivered_files(lines)
               .filter(F.col("delivery_rank") == 1)
               .select("file_path"))
-    return lines.join(latest, "file_path", "left_semi")
+    return lookup_join(lines, latest, "file_path", "left_semi")
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:

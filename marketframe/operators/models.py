@@ -89,9 +89,10 @@ def attach_predictions(df: DataFrame, served: DataFrame, how: str = "inner") ->
     """
     joined = join_models(df, served.select(SERVING_COLUMNS), how)
     scaled = predicted_scaled(F.col("vol_moving_avg"), F.col("adj_close_rolling_med"))
-    return joined.select(*[F.col(c) for c in df.columns if c != "symbol"], "symbol",
-                         "model_id", scaled.alias("predicted_scaled"),
-                         predicted_volume(scaled).alias("predicted_volume"))
+    with_scaled = joined.withColumn("predicted_scaled", scaled)
+    return with_scaled.select(*[F.col(c) for c in df.columns if c != "symbol"], "symbol",
+                              "model_id", "predicted_scaled",
+                              predicted_volume(F.col("predicted_scaled")).alias("predicted_volume"))
 
 
 def predict_featured(featured: DataFrame, served: DataFrame) -> DataFrame:

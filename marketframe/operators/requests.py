@@ -18,8 +18,13 @@ RESULT_COLUMNS = ["request_id", "symbol", "model_id", "predicted_volume", "error
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request_id once; retries are copies of the same row."""
-    return requests.dropDuplicates(["request_id"])
+    """Each request_id once; retries are copies of the same row.
+
+    Copies are equal in every column, so a distinct over the columns scoring
+    uses is a hash aggregate keyed by the whole row, combined map-side.
+    """
+    return requests.select("request_id", "sent_at", "symbol", "vol_moving_avg",
+                           "adj_close_rolling_med").distinct()
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -34,9 +39,11 @@ def _finish(joined: DataFrame) -> DataFrame:
     """Error codes and predictions once a model (or none) is attached."""
     error = (F.when(F.col("bad_input"), F.lit("bad_input"))
              .when(F.col("model_id").isNull(), F.lit("no_model")))
-    scored = joined.withColumn("error", error)
+    scored = (joined.withColumn("error", error)
+              .withColumn("_scaled", F.when(F.col("error").isNull(),
+                                            predicted_scaled(F.col("v0"), F.col("v1")))))
     ok = F.col("error").isNull()
-    volume = round_half_away(predicted_volume(predicted_scaled(F.col("v0"), F.col("v1"))))
+    volume = round_half_away(predicted_volume(F.col("_scaled")))
     return scored.select(
         "*",
         F.when(ok, F.col("model_id")).alias("served_model_id"),

@@ -26,7 +26,8 @@ def load_processed_bars(spark: SparkSession, base_dir: str,
 def ingest_to_stage(spark: SparkSession, base_dir: str, stage_dir: str,
                     normalize_directory: bool = True) -> DataFrame:
     """Write processed bars to ``stage_dir`` (partitioned by symbol) and read them back."""
-    write_stage(load_processed_bars(spark, base_dir, normalize_directory), stage_dir)
+    write_stage(load_processed_bars(spark, base_dir, normalize_directory), stage_dir,
+                clustered=True)
     return read_stage(spark, stage_dir, PROCESSED_BARS)
 
 

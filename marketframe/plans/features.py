@@ -18,7 +18,7 @@ from marketframe.sources.stages import read_stage, write_stage
 def features_to_stage(processed: DataFrame, stage_dir: str, partial: bool = False) -> DataFrame:
     """Write the featured stage from processed bars and read it back."""
     featured = featured_bars_partial(processed) if partial else featured_bars(processed)
-    write_stage(featured, stage_dir)
+    write_stage(featured, stage_dir, clustered=True)
     return read_stage(processed.sparkSession, stage_dir, FEATURED_BARS)
 
 

@@ -14,14 +14,17 @@ from pyspark.sql import types as T
 
 
 def write_stage(df: DataFrame, path: str, partition_by: str = "symbol",
-                compression: str = "snappy") -> None:
+                compression: str = "snappy", clustered: bool = False) -> None:
     """Write ``df`` into the stage at ``path``, replacing only its symbols.
 
-    Rows are clustered by symbol first so each symbol partition is written
-    by one task, giving one file per symbol instead of one per task.
+    Rows are clustered by symbol first so each symbol partition is written by
+    one task, giving one file per symbol instead of one per task.  Pass
+    ``clustered=True`` when ``df`` is already hash-partitioned by symbol (for
+    example by a per-symbol window) to skip that exchange.
     """
-    (df.repartition(partition_by)
-       .sortWithinPartitions(partition_by)
+    if not clustered:
+        df = df.repartition(partition_by)
+    (df.sortWithinPartitions(partition_by)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .option("compression", compression)
