@@ -156,3 +156,35 @@ MULTI_WINDOW_SQL = _multi_window_sql()
 FEATURES_FOR_PERIOD_SQL = FEATURED_BARS_CTES + """
 SELECT symbol, trade_date, volume, vol_moving_avg, adj_close_rolling_med FROM featured
 WHERE trade_date BETWEEN DATE '2020-01-01' AND DATE '2020-12-31'"""
+
+VARIANT_DIFF_SQL = PROCESSED_BARS_CTES + f"""
+, windowed AS (
+    SELECT *,
+           CASE WHEN count(volume) {_F30} = 30 THEN avg(volume) {_F30} END AS vol_moving_avg,
+           CASE WHEN count(volume) {_F30} = 30
+                THEN quantile_cont(volume, 0.5) {_F30} END AS adj_close_rolling_med,
+           round(avg(volume) {_F30}) AS p_avg,
+           round(quantile_cont(volume, 0.5) {_F30}) AS p_med,
+           row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS pos
+    FROM processed
+), a AS (
+    SELECT symbol, trade_date, vol_moving_avg AS avg_a, adj_close_rolling_med AS med_a
+    FROM windowed
+    WHERE security_name IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL
+      AND low IS NOT NULL AND close IS NOT NULL AND adj_close IS NOT NULL
+      AND volume IS NOT NULL AND vol_moving_avg IS NOT NULL
+      AND adj_close_rolling_med IS NOT NULL
+), b AS (
+    SELECT symbol, trade_date, p_avg AS avg_b, p_med AS med_b FROM windowed WHERE pos >= 30
+)
+SELECT coalesce(a.symbol, b.symbol) AS symbol, coalesce(a.trade_date, b.trade_date) AS trade_date,
+       a.symbol IS NOT NULL AS in_a, b.symbol IS NOT NULL AS in_b,
+       avg_a, avg_b, med_a, med_b
+FROM a FULL OUTER JOIN b ON a.symbol = b.symbol AND a.trade_date = b.trade_date
+WHERE a.symbol IS NULL OR b.symbol IS NULL
+   OR (CASE WHEN avg_a IS NOT NULL AND avg_b IS NOT NULL
+            THEN abs(avg_a - avg_b) > 1e-9 * greatest(1.0, abs(avg_a))
+            ELSE (avg_a IS NULL) <> (avg_b IS NULL) END)
+   OR (CASE WHEN med_a IS NOT NULL AND med_b IS NOT NULL
+            THEN abs(med_a - med_b) > 1e-9 * greatest(1.0, abs(med_a))
+            ELSE (med_a IS NULL) <> (med_b IS NULL) END)"""

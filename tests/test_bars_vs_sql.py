@@ -28,6 +28,8 @@ CASES = [
      ["symbol", "trade_date"]),
     ("multi_window", features.multi_window_volume_features, features.MULTI_WINDOW_SQL,
      ["symbol", "trade_date"]),
+    ("variant_diff", features.features_variant_diff, features.VARIANT_DIFF_SQL,
+     ["symbol", "trade_date"]),
     ("period", features.features_for_period, features.FEATURES_FOR_PERIOD_SQL,
      ["symbol", "trade_date"]),
 ]
