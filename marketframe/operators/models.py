@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions.lstm import one_step_output, scale, unscale
+from marketframe.functions.lstm import (
+    one_step_from_units, scale, unit_coefficients, unscale)
 from marketframe.functions.numbers import is_finite, round_half_away
 from marketframe.operators.joins import lookup_join
 
@@ -20,8 +21,8 @@ from marketframe.operators.joins import lookup_join
 # served models are broadcast; more are shuffled.
 MODEL_BROADCAST_ROWS = 20_000
 
-SERVING_COLUMNS = ["model_id", "symbol", "trained_at", "num_units", "kernel", "bias",
-                   "dense_kernel", "dense_bias", "x_min", "x_max", "y_min", "y_max"]
+SERVING_COLUMNS = ["model_id", "symbol", "trained_at", "num_units", "units", "dense_bias",
+                   "x_min", "x_max", "y_min", "y_max"]
 
 
 def _all_finite(arr: Column) -> Column:
@@ -50,8 +51,15 @@ def with_validity(models: DataFrame) -> DataFrame:
 
 
 def valid_models(models: DataFrame) -> DataFrame:
-    """Only valid models, in serving columns."""
-    return with_validity(models).filter("valid").select(SERVING_COLUMNS)
+    """Only valid models, in serving columns.
+
+    The weights are regrouped per hidden unit (``units``) once per model, and
+    the recurrent weights, which one step never uses, are dropped.
+    """
+    units = unit_coefficients(F.col("kernel"), F.col("bias"), F.col("dense_kernel"),
+                              F.col("num_units"))
+    return (with_validity(models).filter("valid")
+            .withColumn("units", units).select(SERVING_COLUMNS))
 
 
 def served_models(models: DataFrame) -> DataFrame:
@@ -65,12 +73,21 @@ def served_models(models: DataFrame) -> DataFrame:
     return valid.groupBy("symbol").agg(newest.alias("m")).select("m.*")
 
 
-def predicted_scaled(v0: Column, v1: Column) -> Column:
-    """Scaled output of the joined model for raw feature values ``v0, v1``."""
+def with_scaled_output(df: DataFrame, v0: Column, v1: Column, out: str,
+                       when: Column | None = None) -> DataFrame:
+    """Add ``out``: the joined model's scaled output for raw feature values.
+
+    The two scaled inputs are materialized as columns first, so the per-unit
+    loop reads them instead of recomputing the scaling for every unit.
+    ``when`` limits the work to rows that need a prediction.
+    """
     a0 = scale(v0, F.get(F.col("x_min"), 0), F.get(F.col("x_max"), 0))
     a1 = scale(v1, F.get(F.col("x_min"), 1), F.get(F.col("x_max"), 1))
-    return one_step_output(a0, a1, F.col("kernel"), F.col("bias"),
-                           F.col("dense_kernel"), F.col("dense_bias"), F.col("num_units"))
+    scaled = df.withColumn("_a0", a0).withColumn("_a1", a1)
+    value = one_step_from_units(F.col("_a0"), F.col("_a1"), F.col("units"), F.col("dense_bias"))
+    if when is not None:
+        value = F.when(when, value)
+    return scaled.withColumn(out, value).drop("_a0", "_a1")
 
 
 def predicted_volume(scaled: Column) -> Column:
@@ -88,8 +105,8 @@ def attach_predictions(df: DataFrame, served: DataFrame, how: str = "inner") ->
     ``df`` carries ``vol_moving_avg`` and ``adj_close_rolling_med``.
     """
     joined = join_models(df, served.select(SERVING_COLUMNS), how)
-    scaled = predicted_scaled(F.col("vol_moving_avg"), F.col("adj_close_rolling_med"))
-    with_scaled = joined.withColumn("predicted_scaled", scaled)
+    with_scaled = with_scaled_output(joined, F.col("vol_moving_avg"),
+                                     F.col("adj_close_rolling_med"), "predicted_scaled")
     return with_scaled.select(*[F.col(c) for c in df.columns if c != "symbol"], "symbol",
                               "model_id", "predicted_scaled",
                               predicted_volume(F.col("predicted_scaled")).alias("predicted_volume"))
@@ -147,9 +164,10 @@ def squared_errors(samples: DataFrame, models: DataFrame) -> DataFrame:
     """
     joined = join_models(samples, models.select(SERVING_COLUMNS))
     target = scale(F.col("volume").cast("double"), F.col("y_min"), F.col("y_max"))
-    err = predicted_scaled(F.col("x0"), F.col("x1")) - target
-    return joined.select(*[F.col(c) for c in samples.columns if c != "symbol"], "symbol",
-                         "model_id", (err * err).alias("sq_err"))
+    with_err = (with_scaled_output(joined, F.col("x0"), F.col("x1"), "_pred")
+                .withColumn("_err", F.col("_pred") - target))
+    return with_err.select(*[F.col(c) for c in samples.columns if c != "symbol"], "symbol",
+                           "model_id", (F.col("_err") * F.col("_err")).alias("sq_err"))
 
 
 def score_all_models(featured: DataFrame, models: DataFrame) -> DataFrame:

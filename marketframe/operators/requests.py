@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.numbers import parse_plain_decimal, round_half_away
 from marketframe.operators.models import (
-    SERVING_COLUMNS, join_models, predicted_scaled, predicted_volume)
+    SERVING_COLUMNS, join_models, predicted_volume, with_scaled_output)
 
 RESULT_COLUMNS = ["request_id", "symbol", "model_id", "predicted_volume", "error"]
 
@@ -39,9 +39,8 @@ def _finish(joined: DataFrame) -> DataFrame:
     """Error codes and predictions once a model (or none) is attached."""
     error = (F.when(F.col("bad_input"), F.lit("bad_input"))
              .when(F.col("model_id").isNull(), F.lit("no_model")))
-    scored = (joined.withColumn("error", error)
-              .withColumn("_scaled", F.when(F.col("error").isNull(),
-                                            predicted_scaled(F.col("v0"), F.col("v1")))))
+    scored = with_scaled_output(joined.withColumn("error", error), F.col("v0"), F.col("v1"),
+                                "_scaled", when=F.col("error").isNull())
     ok = F.col("error").isNull()
     volume = round_half_away(predicted_volume(F.col("_scaled")))
     return scored.select(

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe.operators import lstm_net
-from marketframe.operators.models import predicted_scaled
+from marketframe.functions.lstm import unit_coefficients
+from marketframe.operators.models import with_scaled_output
 from marketframe.operators.samples import one_step_samples
 from marketframe.operators.training import cross_validate, rank_candidates, tune_and_train
 from marketframe.schemas import FEATURED_BARS
@@ -72,7 +73,9 @@ def test_one_step_expression_equals_the_numpy_forward_pass(spark):
              F.lit(p.dense_bias).alias("dense_bias"), F.lit(5).alias("num_units"),
              F.array(F.lit(0.0), F.lit(0.0)).alias("x_min"),
              F.array(F.lit(1.0), F.lit(1.0)).alias("x_max"))
-    got = [r[0] for r in df.select(predicted_scaled(F.col("v0"), F.col("v1"))).collect()]
+    df = df.withColumn("units", unit_coefficients(F.col("kernel"), F.col("bias"),
+                                                  F.col("dense_kernel"), F.col("num_units")))
+    got = [r["p"] for r in with_scaled_output(df, F.col("v0"), F.col("v1"), "p").collect()]
     want = lstm_net.predict(p, xs[:, None, :])
     assert np.allclose(got, want, rtol=1e-12, atol=1e-12)
 
