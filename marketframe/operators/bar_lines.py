@@ -59,21 +59,18 @@ def bars_of_files(lines: DataFrame) -> DataFrame:
     the largest line_no wins, which also collapses repeated loads.  Prices
     keep their values with NaN as NULL; volume is rounded half away from zero.
 
-    The lines are hash-partitioned by symbol once; the last-line window (keyed
-    by symbol, file and date) runs inside that partitioning, and so can every
-    later per-symbol window, so ingest and features share one exchange.  A
-    symbol's lines here come from few files, each bounded by the calendar.
+    A grouped ``max_by`` does the choice, so copies and repeated dates are
+    combined map-side before the shuffle: even a group of copies holding a
+    large share of all lines reaches the reducer as one row per map task.
     """
-    dated = (with_symbol_and_date(lines)
-             .filter(F.col("trade_date").isNotNull())
-             .repartition("symbol"))
-    last_line = Window.partitionBy("symbol", "file_path", "trade_date").orderBy(
-        F.col("line_no").desc())
-    return (dated.withColumn("_rank", F.row_number().over(last_line))
-            .filter(F.col("_rank") == 1)
-            .select("file_path", "symbol", "trade_date",
-                    *[nan_to_null(F.col(c)).alias(c) for c in PRICE_COLUMNS],
-                    round_half_away(F.col("volume")).alias("volume")))
+    dated = with_symbol_and_date(lines).filter(F.col("trade_date").isNotNull())
+    last_line = F.max_by(
+        F.struct(*[nan_to_null(F.col(c)).alias(c) for c in PRICE_COLUMNS],
+                 round_half_away(F.col("volume")).alias("volume")),
+        F.col("line_no"))
+    return (dated.groupBy("file_path", "symbol", "trade_date")
+            .agg(last_line.alias("bar"))
+            .select("file_path", "symbol", "trade_date", "bar.*"))
 
 
 def latest_file_lines(lines: DataFrame) -> DataFrame:
