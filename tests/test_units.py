@@ -259,3 +259,34 @@ def test_landed_csv_files_read_as_bar_lines(spark):
     numbers = sorted((r["line_no"], r["date_text"]) for r in lines.filter(
         F.col("file_path").endswith("X#.csv")).collect())
     assert numbers == [(1, "2026-06-01"), (2, "2026-06-02")]
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salted_join_equals_the_plain_join(spark, how):
+    from marketframe.operators.joins import lookup_join
+    # One symbol holds most rows (made up for the test), another has no match.
+    fact = spark.createDataFrame(
+        [("HOT", i) for i in range(3000)] + [("A", i) for i in range(20)]
+        + [("NONE", i) for i in range(5)] + [(None, 1)], "symbol string, i int")
+    dim = spark.createDataFrame([("HOT", 1.5), ("A", 2.5), ("B", 3.5)], "symbol string, w double")
+    salted = lookup_join(fact, dim, "symbol", how, max_broadcast_rows=0)
+    plain = fact.join(dim, "symbol", how)
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_requests_score_the_same_without_broadcast(spark):
+    from marketframe.operators import models as model_ops
+    from marketframe.operators import requests as request_ops
+    from marketframe.sources.tables import read_table
+    from tests.conftest import scale_dir
+    base = scale_dir("sf0.01")
+    reqs = read_table(spark, base, "predict_requests")
+    served = model_ops.served_models(read_table(spark, base, "volume_models"))
+    normal = request_ops.predict_volume(reqs, served)
+    limit = model_ops.MODEL_BROADCAST_ROWS
+    model_ops.MODEL_BROADCAST_ROWS = 0
+    try:
+        salted = request_ops.predict_volume(reqs, served)
+        assert salted.exceptAll(normal).count() == 0 and normal.exceptAll(salted).count() == 0
+    finally:
+        model_ops.MODEL_BROADCAST_ROWS = limit
