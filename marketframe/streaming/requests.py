@@ -20,6 +20,8 @@ from marketframe.sources.tables import read_table
 from marketframe.streaming.sources import table_stream, table_stream_path
 
 RETRY_HORIZON = "48 hours"
+# Delay of the sending-time watermark: the on-time limit plus room for clock skew.
+SEND_HORIZON = "72 hours"
 
 RESULTS = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("symbol", T.StringType()),
@@ -35,8 +37,10 @@ HOURLY = T.StructType([
 ])
 
 
-def unique_requests(requests: DataFrame, horizon: str = RETRY_HORIZON) -> DataFrame:
-    return (requests.withWatermark("received_at", horizon)
+def unique_requests(requests: DataFrame, horizon: str = RETRY_HORIZON,
+                    time_column: str = "received_at") -> DataFrame:
+    """Each request_id once among rows within ``horizon`` of each other."""
+    return (requests.withWatermark(time_column, horizon)
             .dropDuplicatesWithinWatermark(["request_id"]))
 
 
@@ -79,13 +83,20 @@ def start_hourly_counts(requests: DataFrame, counts_dir: str, late_dir: str,
     folder of ``counts_dir`` (a replayed batch overwrites its folder), and
     :func:`read_hourly_counts` takes each hour's latest row.  Distinct
     symbols per hour are a set bounded by the number of symbols.
+
+    The counts use one watermark, on sending time, for both the retry
+    deduplication and the hourly state, so finished hours leave the state.
+    An on-time request is sent at most ``late_after`` before it arrives and
+    arrivals are ordered, so with ``SEND_HORIZON`` as delay no on-time
+    request falls behind it.  The late side output keeps its own watermark
+    on arrival time.
     """
-    unique = unique_requests(requests)
-    late = (unique.filter(is_late(late_after)).writeStream.format("parquet")
+    late = (unique_requests(requests).filter(is_late(late_after))
+            .writeStream.format("parquet")
             .option("path", late_dir)
             .option("checkpointLocation", f"{checkpoint_root}/late").outputMode("append"))
-    counts = (unique.filter(~is_late(late_after))
-              .groupBy(F.window("sent_at", "1 hour"))
+    on_time = unique_requests(requests, SEND_HORIZON, "sent_at").filter(~is_late(late_after))
+    counts = (on_time.groupBy(F.window("sent_at", "1 hour"))
               .agg(F.count(F.lit(1)).alias("n_requests"),
                    F.size(F.collect_set("symbol")).cast("bigint").alias("n_symbols")))
 
