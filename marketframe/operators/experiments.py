@@ -137,3 +137,8 @@ def expand_grid(grids: DataFrame) -> DataFrame:
         F.col("_epochs_val").alias("epochs"),
         F.col("_learning_rate_val").alias("learning_rate"),
         F.col("_num_units_val").alias("num_units"), "cv_folds")
+
+
+def union_logs(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Stack two logs by column name, keeping duplicates; missing columns are NULL."""
+    return old.unionByName(new, allowMissingColumns=True)

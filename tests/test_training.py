@@ -110,3 +110,57 @@ def test_ranks_follow_means(small_samples):
                       key=lambda r: -r["mean_test_score"])
         assert [r["rank_test_score"] for r in rows][0] == 1
         assert all(a["rank_test_score"] <= b["rank_test_score"] for a, b in zip(rows, rows[1:]))
+
+
+def test_saved_models_reload_and_score_like_the_kernel(spark):
+    import tempfile
+
+    from marketframe.operators.models import predict_featured, served_models, with_validity
+    from marketframe.plans.training import train_and_record
+    from marketframe.schemas import EXPERIMENT_LOG, VOLUME_MODELS
+
+    featured = _featured(spark, {"AAA": 60, "B.B": 45})
+    root = tempfile.mkdtemp(prefix="train-")
+    cand = dict(CANDIDATE, epochs=3)
+    trained = train_and_record(featured, [cand], 1, 3, root, f"{root}/log", 100, 500)
+    assert trained.count() == 2
+    models = spark.read.schema(VOLUME_MODELS).parquet(f"{root}/models")
+    assert [r["valid"] for r in with_validity(models).collect()] == [True, True]
+    assert sorted(r["model_id"] for r in models.collect()) == [100, 101]
+    log = spark.read.schema(EXPERIMENT_LOG).parquet(f"{root}/log")
+    assert sorted(r["run_seq"] for r in log.collect()) == [500, 501]
+    assert all(len(r["experiment_datetime"]) == 14 for r in log.collect())
+    preds = {(r["symbol"], r["trade_date"]): r["predicted_scaled"]
+             for r in predict_featured(featured, served_models(models)).collect()}
+    for m in models.collect():
+        u = m["num_units"]
+        p = lstm_net.LSTMParams(np.array(m["kernel"]).reshape(2, 4 * u),
+                                np.array(m["recurrent_kernel"]).reshape(u, 4 * u),
+                                np.array(m["bias"]), np.array(m["dense_kernel"]),
+                                m["dense_bias"])
+        rows = featured.filter(F.col("symbol") == m["symbol"]).orderBy("trade_date").collect()
+        x = np.array([[[(r["vol_moving_avg"] - m["x_min"][0]) / (m["x_max"][0] - m["x_min"][0]),
+                        (r["adj_close_rolling_med"] - m["x_min"][1])
+                        / (m["x_max"][1] - m["x_min"][1])]] for r in rows])
+        want = lstm_net.predict(p, x)
+        got = [preds[(m["symbol"], r["trade_date"])] for r in rows]
+        assert np.allclose(got, want, rtol=1e-10, atol=1e-12)
+
+
+def test_log_csv_round_trip(spark):
+    import tempfile
+
+    from marketframe.operators.experiments import union_logs
+    from marketframe.schemas import EXPERIMENT_LOG
+    from marketframe.sources.experiment_csv import append_log_csv, read_log_csv
+
+    rows = [(1, "A", 1, "20260101_10:00", 3, 128, 0.4, 50, 1e-4, 32, -0.01, 0.001),
+            (2, "B", 1, "20260101_10:01", 3, 128, 0.4, 50, 1e-4, 32, None, None)]
+    first = spark.createDataFrame(rows[:1], EXPERIMENT_LOG)
+    second = spark.createDataFrame(rows[1:], EXPERIMENT_LOG)
+    path = tempfile.mkdtemp(prefix="log-csv-") + "/log"
+    append_log_csv(first, path)
+    append_log_csv(second, path)
+    back = read_log_csv(spark, path)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(
+        tuple(r) for r in union_logs(first, second).collect())
