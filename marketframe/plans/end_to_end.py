@@ -27,7 +27,7 @@ def ml_end_to_end(spark: SparkSession, base_dir: str, grid_id: int = SHIPPED_GRI
     processed = ingest_to_stage(spark, base_dir, f"{root}/processed_bars")
     featured = features_to_stage(processed, f"{root}/featured_bars")
     log_path = f"{root}/experiment_log"
-    read_table(spark, base_dir, "experiment_log").write.mode("overwrite").parquet(log_path)
+    read_table(spark, base_dir, "experiment_log").write.mode("errorifexists").parquet(log_path)
     candidates, folds = grid_candidates(spark, base_dir, grid_id)
     first_model, first_run = next_ids(spark, base_dir)
     train_and_record(featured, candidates, grid_id, folds, f"{root}/training", log_path,

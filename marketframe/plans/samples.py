@@ -33,8 +33,8 @@ def samples_to_stage(featured: DataFrame, stage_dir: str) -> DataFrame:
     stacked = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_min").alias("data_min"),
                  F.col(f"{c}_max").alias("data_max")) for c in sample_ops.SCALED_COLUMNS]))
-    (ranges.select("symbol", stacked.alias("r")).select("symbol", "r.*")
-     .write.mode("overwrite").parquet(f"{stage_dir}/scalers"))
+    write_stage(ranges.select("symbol", stacked.alias("r")).select("symbol", "r.*"),
+                f"{stage_dir}/scalers")
     return stored
 
 

@@ -45,6 +45,6 @@ def read_stage(spark: SparkSession, path: str, schema: T.StructType,
     return df.select([f.name for f in schema.fields])
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write an unpartitioned Parquet table."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write an unpartitioned Parquet table (by default only into a new folder)."""
     df.write.mode(mode).parquet(path)

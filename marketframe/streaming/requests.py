@@ -8,6 +8,8 @@ is ever behind it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,7 @@ HOURLY = T.StructType([
     T.StructField("n_requests", T.LongType()),
     T.StructField("n_symbols", T.LongType()),
     T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.StringType()),
 ])
 
 
@@ -79,9 +82,10 @@ def start_hourly_counts(requests: DataFrame, counts_dir: str, late_dir: str,
     """Count on-time requests per hour of sending time; set late ones aside.
 
     Late requests go to the Parquet table ``late_dir``.  Hourly counts are
-    kept in update mode: every batch writes the hours it changed into its own
-    folder of ``counts_dir`` (a replayed batch overwrites its folder), and
-    :func:`read_hourly_counts` takes each hour's latest row.  Distinct
+    kept in update mode: every batch writes the hours it changed into a new
+    folder of ``counts_dir`` named by batch and attempt (a replayed batch
+    writes the same rows again), and :func:`read_hourly_counts` takes each
+    hour's row from the latest batch.  Distinct
     symbols per hour are a set bounded by the number of symbols.
 
     The counts use one watermark, on sending time, for both the retry
@@ -101,8 +105,10 @@ def start_hourly_counts(requests: DataFrame, counts_dir: str, late_dir: str,
                    F.size(F.collect_set("symbol")).cast("bigint").alias("n_symbols")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
         (batch.select(F.col("window.start").alias("window_start"), "n_requests", "n_symbols")
-         .write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}"))
+         .write.mode("errorifexists")
+         .parquet(f"{counts_dir}/batch_id={batch_id}/attempt={attempt}"))
 
     hourly = (counts.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", f"{checkpoint_root}/hourly"))

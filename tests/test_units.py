@@ -127,6 +127,7 @@ def _lines(spark, rows):
 
 def test_ingest_names_dedupes_and_keeps_latest_file(spark):
     t1, t2 = dt.datetime(2026, 7, 1), dt.datetime(2026, 7, 3)
+    # Lines made up for the test: a copy, a padded date, a repeated date, month 13.
     rows = [
         ("landing/20260701/AB-P.csv", 1, "2026-06-01", 1.0, 1.0, 1.0, 1.0, 1.0, 100.0, t1),
         ("landing/20260701/AB-P.csv", 1, "2026-06-01", 1.0, 1.0, 1.0, 1.0, 1.0, 100.0, t1),
