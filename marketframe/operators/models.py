@@ -32,11 +32,14 @@ def _all_finite(arr: Column) -> Column:
 def with_validity(models: DataFrame) -> DataFrame:
     """Add ``valid`` and ``reason`` ('bad_shape', 'non_finite' or NULL)."""
     u = F.col("num_units")
+    ud = u.cast("double")  # sizes compared in double, so no unit count can overflow
+
+    def has(arr: str, n: Column) -> Column:
+        return F.size(arr).cast("double") == n
+
     shape_ok = (u.isNotNull() & (u > 0)
-                & (F.size("kernel") == u * 8)
-                & (F.size("recurrent_kernel") == u * u * 4)
-                & (F.size("bias") == u * 4)
-                & (F.size("dense_kernel") == u)
+                & has("kernel", ud * 8) & has("recurrent_kernel", ud * ud * 4)
+                & has("bias", ud * 4) & has("dense_kernel", ud)
                 & (F.size("x_min") == 2) & (F.size("x_max") == 2))
     values_ok = (_all_finite(F.col("kernel")) & _all_finite(F.col("recurrent_kernel"))
                  & _all_finite(F.col("bias")) & _all_finite(F.col("dense_kernel"))

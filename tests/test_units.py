@@ -291,3 +291,15 @@ def test_requests_score_the_same_without_broadcast(spark):
         assert salted.exceptAll(normal).count() == 0 and normal.exceptAll(salted).count() == 0
     finally:
         model_ops.MODEL_BROADCAST_ROWS = limit
+
+
+def test_absurd_unit_counts_are_bad_shape_not_errors(spark):
+    from marketframe.operators.models import with_validity
+    t = dt.datetime(2026, 1, 1)
+    # Artifacts made up for the test: unit counts that no saved weights can match.
+    rows = [_model(1, "A", t), _model(2, "B", t), _model(3, "C", t)]
+    df = spark.createDataFrame(rows, VOLUME_MODELS)
+    df = df.withColumn("num_units", F.when(F.col("model_id") == 2, F.lit(2 ** 62))
+                       .when(F.col("model_id") == 3, F.lit(-4)).otherwise(F.col("num_units")))
+    got = {r["model_id"]: r["reason"] for r in with_validity(df).collect()}
+    assert got == {1: None, 2: "bad_shape", 3: "bad_shape"}
