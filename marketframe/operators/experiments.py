@@ -97,12 +97,14 @@ def split_complete(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, Data
 def with_serial_ids(df: DataFrame, order_col: str, start: int, id_col: str) -> DataFrame:
     """Number rows ``start, start + 1, ...`` in ``order_col`` order without one task.
 
-    The rows are range-partitioned and sorted, the sorted partitions are
-    checkpointed so both passes see the same rows, per-partition counts (one
+    The input is checkpointed (the range partitioner samples it), the rows
+    are range-partitioned and sorted, the sorted partitions are checkpointed
+    so both passes see the same rows, per-partition counts (one
     small row per partition) give each partition its offset, and a window
     within each partition numbers its rows.
     """
-    sorted_rows = cut_lineage(df.sort(order_col).withColumn("_part", F.spark_partition_id()))
+    rows = cut_lineage(df)  # the range sort samples its input; compute the input once
+    sorted_rows = cut_lineage(rows.sort(order_col).withColumn("_part", F.spark_partition_id()))
     counts = sorted(sorted_rows.groupBy("_part").count().collect())
     offsets, running = {}, start
     for part, n in counts:
