@@ -6,5 +6,3 @@ training samples for one next-day volume model per symbol, and saved models
 score bars and prediction requests in bulk or as a stream.  Every step is a
 DataFrame operation that runs over all symbols at once.
 """
-
-__all__ = ["schemas"]

@@ -164,3 +164,15 @@ def test_log_csv_round_trip(spark):
     back = read_log_csv(spark, path)
     assert sorted(tuple(r) for r in back.collect()) == sorted(
         tuple(r) for r in union_logs(first, second).collect())
+
+
+def test_one_step_path_equals_the_general_path():
+    rng = np.random.default_rng(11)
+    x, y = rng.random((70, 1, 2)), rng.random(70)
+    xv, yv = rng.random((20, 1, 2)), rng.random(20)
+    fast = lstm_net.fit(x, y, 6, 0.3, 16, 7, 0.01, 5, xv, yv)
+    slow = lstm_net._fit_general(x, y, 6, 0.3, 16, 7, 0.01, 5, xv, yv)
+    for a, b in zip(fast.params.arrays(), slow.params.arrays()):
+        assert np.allclose(a, b, rtol=1e-9, atol=1e-12)
+    assert np.allclose(fast.train_loss, slow.train_loss, rtol=1e-9)
+    assert np.allclose(fast.val_loss, slow.val_loss, rtol=1e-9)
