@@ -95,7 +95,10 @@ def predict_volume_asof(requests: DataFrame, valid: DataFrame) -> DataFrame:
     """
     parsed = parse_requests(distinct_requests(requests)).withColumn(
         "sent_day", F.to_date("sent_at"))
-    bounds = parsed.agg(F.min("sent_day").alias("lo"), F.max("sent_day").alias("hi")).first()
+    # Retries share their request's send time, so the raw rows give the same
+    # day range without the deduplication shuffle.
+    sent_days = requests.select(F.to_date("sent_at").alias("d"))
+    bounds = sent_days.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
     intervals = model_intervals(valid)
     if bounds["lo"] is None:
         days = intervals.withColumn("model_day", F.lit(None).cast("date")).limit(0)
