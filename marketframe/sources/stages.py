@@ -9,6 +9,8 @@ redoes it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -48,3 +50,43 @@ def read_stage(spark: SparkSession, path: str, schema: T.StructType,
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write an unpartitioned Parquet table (by default only into a new folder)."""
     df.write.mode(mode).parquet(path)
+
+
+def clear_partitions(spark: SparkSession, path: str, schema: T.StructType,
+                     symbols: list[str], partition_by: str = "symbol") -> None:
+    """Empty the given symbols' partitions of the stage at ``path``.
+
+    Used when a rewrite leaves a symbol with no rows, which dynamic partition
+    overwrite cannot express.  Each partition is replaced by an empty result
+    with a static-partition ``INSERT OVERWRITE`` through a temporary external
+    catalog table over the stage; dropping that table keeps the files.
+    """
+    if not symbols:
+        return
+    table = f"stage_{uuid.uuid4().hex[:12]}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    no_rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                        for f in schema.fields if f.name != partition_by)
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet "
+              f"PARTITIONED BY ({partition_by}) LOCATION '{location}'")
+    try:
+        for symbol in symbols:
+            value = symbol.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition_by} = '{value}') "
+                      f"SELECT {no_rows} FROM range(0)")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def clear_emptied(stage_dir: str, schema: T.StructType, rewritten: DataFrame,
+                  written: DataFrame, partition_by: str = "symbol") -> None:
+    """Empty the partitions of rewritten symbols that a rewrite left without rows.
+
+    ``rewritten`` lists the symbols a run replaced and ``written`` is what it
+    wrote.  Such symbols are rare (a re-delivery with no usable line, or one
+    too short for a full window), so their list is small.
+    """
+    emptied = rewritten.join(written.select(partition_by).distinct(), partition_by, "left_anti")
+    clear_partitions(written.sparkSession, stage_dir, schema,
+                     [r[partition_by] for r in emptied.collect()], partition_by)

@@ -22,8 +22,8 @@ from marketframe.functions.symbols import symbol_from_path
 from marketframe.operators.bars import processed_bars
 from marketframe.operators.directory import clean_directory
 from marketframe.schemas import BAR_LINES, PROCESSED_BARS
-from marketframe.session import new_work_dir
-from marketframe.sources.stages import read_stage, write_stage
+from marketframe.session import cut_lineage, new_work_dir
+from marketframe.sources.stages import clear_emptied, read_stage, write_stage
 from marketframe.sources.tables import read_table
 from marketframe.streaming.sources import table_stream, table_stream_path
 
@@ -48,7 +48,9 @@ def start_bar_ingest(lines: DataFrame, directory: DataFrame, stage_dir: str,
         landed = read_stage(spark, landed_dir, LANDED)
         touched = landed.filter(F.col("batch_id") == batch_id).select("symbol").distinct()
         history = landed.join(touched, "symbol", "left_semi").select(BAR_LINES.fieldNames())
-        write_stage(processed_bars(history, directory), stage_dir)
+        bars = cut_lineage(processed_bars(history, directory))
+        write_stage(bars, stage_dir)
+        clear_emptied(stage_dir, PROCESSED_BARS, touched, bars)
 
     writer = (lines.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint))

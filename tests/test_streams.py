@@ -144,3 +144,39 @@ def test_publishing_twice_keeps_ids_and_adds_nothing(spark, back):
     ids = sorted(r["experiment_id"] for r in first.collect())
     assert ids == list(range(1, len(ids) + 1))
     assert refused.count() >= 0
+
+
+def test_update_empties_features_of_a_symbol_whose_redelivery_is_short(spark):
+    import datetime as dt
+
+    from marketframe.plans.incremental import refresh_features
+    from marketframe.schemas import BAR_LINES, FEATURED_BARS, SYMBOL_META
+
+    def delivery(day, n, symbol="ABC"):
+        # Lines made up for the test: a clean series of n days.
+        return [(f"landing/{day}/{symbol}.csv", i + 1,
+                 (dt.date(2020, 1, 1) + dt.timedelta(days=i)).isoformat(),
+                 1.0, 1.0, 1.0, 1.0, 1.0, float(100 + i), dt.datetime.strptime(day, "%Y%m%d"))
+                for i in range(n)]
+
+    meta = spark.createDataFrame([(1, "ABC", "Abc Corp", "N", "N", 100, "N", None),
+                                  (2, "KEEP", "Keep Inc", "N", "N", 100, "N", None)], SYMBOL_META)
+    directory = clean_directory(meta)
+    root = tempfile.mkdtemp(prefix="empty-")
+    stage, manifest, featured = f"{root}/bars", f"{root}/manifest", f"{root}/featured"
+    first = spark.createDataFrame(delivery("20260101", 35) + delivery("20260101", 40, "KEEP"),
+                                  BAR_LINES)
+    merge_deliveries(first, directory, stage, manifest)
+    refresh_features(spark, stage, featured)
+    counts = {r["symbol"]: r["count"] for r in read_stage(spark, featured, FEATURED_BARS)
+              .groupBy("symbol").count().collect()}
+    assert counts == {"ABC": 6, "KEEP": 11}
+    second = spark.createDataFrame(delivery("20260105", 10), BAR_LINES)
+    changed = merge_deliveries(second, directory, stage, manifest)
+    refresh_features(spark, stage, featured, changed)
+    counts = {r["symbol"]: r["count"] for r in read_stage(spark, featured, FEATURED_BARS)
+              .groupBy("symbol").count().collect()}
+    assert counts == {"KEEP": 11}
+    bars = {r["symbol"]: r["count"] for r in read_stage(spark, stage, PROCESSED_BARS)
+            .groupBy("symbol").count().collect()}
+    assert bars == {"ABC": 10, "KEEP": 40}
