@@ -62,6 +62,17 @@ def unmatched_symbols(bars: DataFrame, directory: DataFrame) -> DataFrame:
     return lookup_join(counts, directory.select("symbol"), "symbol", "left_anti")
 
 
+def listed_without_bars(directory: DataFrame, bars: DataFrame) -> DataFrame:
+    """Directory symbols with no bars: listings no delivery has ever matched.
+
+    The bars are reduced to their distinct symbols (combined map-side)
+    before the anti join.
+    """
+    symbols = bars.select("symbol").distinct()
+    return directory.join(symbols, "symbol", "left_anti").select(
+        "symbol", "security_name", "is_etf", "n_listings")
+
+
 class UnknownSymbolsError(ValueError):
     """Raised by a strict ingest when bars carry symbols the directory lacks."""
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import bar_lines as lines_ops
 from marketframe.operators.bars import processed_bars, trading_day_gaps
-from marketframe.operators.directory import clean_directory, name_changes, unmatched_symbols
+from marketframe.operators.directory import (
+    clean_directory, listed_without_bars, name_changes, unmatched_symbols)
 from marketframe.operators.rolling import row_index, slice_rows
 from marketframe.schemas import PROCESSED_BARS, PROCESSED_COLUMNS
 from marketframe.session import new_work_dir
@@ -64,6 +65,14 @@ def unmatched_bar_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
     return unmatched_symbols(bars, directory)
 
 
+def directory_symbols_without_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalized directory symbols that no delivered file carries."""
+    lines = read_table(spark, base_dir, "bar_lines")
+    directory = clean_directory(read_table(spark, base_dir, "symbol_meta"))
+    bars = lines_ops.bars_of_files(lines_ops.latest_file_lines(lines))
+    return listed_without_bars(directory, bars)
+
+
 def validate_bar_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine lines that break a validity rule, written to a quarantine table."""
     path = new_work_dir(spark, "quarantined_bar_lines")
@@ -202,6 +211,11 @@ WHERE symbol NOT IN (SELECT symbol FROM directory)
 GROUP BY symbol
 """
 
+LISTED_WITHOUT_BARS_SQL = PROCESSED_BARS_CTES + r"""
+SELECT symbol, security_name, is_etf, n_listings FROM directory
+WHERE symbol NOT IN (SELECT symbol FROM processed)
+"""
+
 INVALID_LINES_SQL = "WITH " + _LINES_SQL + rf"""
 SELECT file_path, line_no, date_text,
        CASE WHEN trade_date IS NULL THEN 'bad_date'

@@ -12,6 +12,8 @@ CASES = [
     ("directory", bars.clean_symbol_directory, bars.CLEAN_DIRECTORY_SQL, ["symbol"]),
     ("name_changes", bars.directory_name_changes, bars.NAME_CHANGES_SQL, ["row_no"]),
     ("unmatched", bars.unmatched_bar_symbols, bars.UNMATCHED_SYMBOLS_SQL, ["symbol"]),
+    ("listed_without_bars", bars.directory_symbols_without_bars, bars.LISTED_WITHOUT_BARS_SQL,
+     ["symbol"]),
     ("invalid_lines", bars.validate_bar_lines, bars.INVALID_LINES_SQL, ["file_path", "line_no"]),
     ("manifest", bars.delivery_manifest, bars.DELIVERY_MANIFEST_SQL, ["file_path"]),
     ("out_of_order", bars.out_of_order_bar_lines, bars.OUT_OF_ORDER_SQL, ["file_path", "line_no"]),
