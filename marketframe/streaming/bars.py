@@ -1,8 +1,8 @@
 """Continuous ingest of bar files into the processed-bars stage.
 
-Each micro-batch appends its lines to a landed-lines table (partitioned by
-batch, attempt and symbol; a replayed batch lands the same lines again, which
-ingest collapses as copies), then rebuilds
+Each micro-batch appends its lines to a landed-lines table partitioned by
+symbol (a replayed batch lands the same lines again, which ingest collapses
+as copies), then rebuilds
 the processed bars of the symbols it touched from all their landed lines and
 overwrites just those symbol partitions.  The newest delivery of a symbol
 always wins, whatever order deliveries arrive in, and a restart from the
@@ -11,8 +11,6 @@ checkpoint replays at most the unfinished batch with the same result.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,11 +25,7 @@ from marketframe.sources.stages import clear_emptied, read_stage, write_stage
 from marketframe.sources.tables import read_table
 from marketframe.streaming.sources import table_stream, table_stream_path
 
-LANDED = T.StructType(BAR_LINES.fields + [
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("attempt", T.StringType()),
-    T.StructField("symbol", T.StringType()),
-])
+LANDED = T.StructType(BAR_LINES.fields + [T.StructField("symbol", T.StringType())])
 
 
 def start_bar_ingest(lines: DataFrame, directory: DataFrame, stage_dir: str,
@@ -41,16 +35,17 @@ def start_bar_ingest(lines: DataFrame, directory: DataFrame, stage_dir: str,
     spark = lines.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("symbol", symbol_from_path(F.col("file_path")))
-        attempt = uuid.uuid4().hex
-        (tagged.write.mode("errorifexists").partitionBy("symbol")
-         .parquet(f"{landed_dir}/batch_id={batch_id}/attempt={attempt}"))
-        landed = read_stage(spark, landed_dir, LANDED)
-        touched = landed.filter(F.col("batch_id") == batch_id).select("symbol").distinct()
-        history = landed.join(touched, "symbol", "left_semi").select(BAR_LINES.fieldNames())
-        bars = cut_lineage(processed_bars(history, directory))
-        write_stage(bars, stage_dir)
-        clear_emptied(stage_dir, PROCESSED_BARS, touched, bars)
+        tagged = batch.withColumn("symbol", symbol_from_path(F.col("file_path"))).persist()
+        try:
+            tagged.write.mode("append").partitionBy("symbol").parquet(landed_dir)
+            touched = tagged.select("symbol").distinct()
+            landed = read_stage(spark, landed_dir, LANDED)
+            history = landed.join(touched, "symbol", "left_semi").select(BAR_LINES.fieldNames())
+            bars = cut_lineage(processed_bars(history, directory))
+            write_stage(bars, stage_dir)
+            clear_emptied(stage_dir, PROCESSED_BARS, touched, bars)
+        finally:
+            tagged.unpersist()
 
     writer = (lines.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
