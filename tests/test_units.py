@@ -303,3 +303,24 @@ def test_absurd_unit_counts_are_bad_shape_not_errors(spark):
                        .when(F.col("model_id") == 3, F.lit(-4)).otherwise(F.col("num_units")))
     got = {r["model_id"]: r["reason"] for r in with_validity(df).collect()}
     assert got == {1: None, 2: "bad_shape", 3: "bad_shape"}
+
+
+def test_line_numbers_follow_the_file_when_it_spans_many_splits(spark):
+    folder = tempfile.mkdtemp(prefix="landing-split-")
+    os.makedirs(os.path.join(folder, "20260701"))
+    start = dt.date(2000, 1, 3)
+    days = [(start + dt.timedelta(days=i)).isoformat() for i in range(3000)]
+    with open(os.path.join(folder, "20260701", "LONG.csv"), "w") as f:
+        f.write("Date,Open,High,Low,Close,Adj Close,Volume\n")
+        for i, day in enumerate(days):
+            f.write(f"{day},1,2,0.5,1.5,1.5,{i}\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        scan = spark.read.option("header", True).option("recursiveFileLookup", True).csv(folder)
+        assert scan.rdd.getNumPartitions() > 1
+        lines = read_landed_csv(spark, folder)
+        got = sorted((r["line_no"], r["date_text"], r["volume"]) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(i + 1, day, float(i)) for i, day in enumerate(days)]
