@@ -1,8 +1,9 @@
 """The experiment tracking table: published runs with a serial id.
 
-A catalog table over Parquet at a given location; every column is NOT NULL
-and Spark refuses NULLs on insert.  Ids continue from the current maximum,
-and a run already present (same run_seq) is never inserted twice.
+A catalog table over Parquet at a given location whose columns are declared
+NOT NULL.  Appends check every column inside the write job and fail it on a
+NULL, so nothing is committed.  Ids continue from the current maximum, and a
+run already present (same run_seq) is never inserted twice.
 """
 
 from __future__ import annotations
@@ -42,10 +43,14 @@ def scan_tracking_table(spark: SparkSession, name: str) -> DataFrame:
 def append_runs(spark: SparkSession, name: str, runs: DataFrame) -> int:
     """Insert runs not yet tracked, numbering them after the current maximum id.
 
+    A NULL in any tracked column fails the job before anything is written.
     Returns the number of runs inserted.
     """
     existing = spark.table(name)
-    fresh = runs.join(existing.select("run_seq"), "run_seq", "left_anti")
+    required = [F.when(F.col(c).isNull(), F.raise_error(F.lit(f"tracked column {c} is NULL")))
+                .otherwise(F.col(c)).alias(c)
+                for c in TRACKING_COLUMNS if c != "experiment_id"]
+    fresh = runs.select(required).join(existing.select("run_seq"), "run_seq", "left_anti")
     top = existing.agg(F.max("experiment_id")).first()[0] or 0
     numbered = with_serial_ids(fresh, "run_seq", top + 1, "experiment_id")
     inserted = numbered.count()

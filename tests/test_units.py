@@ -324,3 +324,18 @@ def test_line_numbers_follow_the_file_when_it_spans_many_splits(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == [(i + 1, day, float(i)) for i, day in enumerate(days)]
+
+
+def test_tracking_table_refuses_a_null_column(spark):
+    from marketframe.sources import tracking
+    name = "tracking_not_null_check"
+    tracking.create_tracking_table(spark, name, tempfile.mkdtemp(prefix="tracking-"))
+    # A run made up for the test, with its score missing.
+    run = spark.createDataFrame(
+        [("20260101_10:00", 3, 128, 0.4, 50, 1e-4, 32, None, 0.1, "A", 1)],
+        "experiment_datetime string, cv_folds bigint, batch_size bigint, dropout double,"
+        " epochs bigint, learning_rate double, num_units bigint, mean_test_score double,"
+        " std_test_score double, symbol string, run_seq bigint")
+    with pytest.raises(Exception):
+        tracking.append_runs(spark, name, run)
+    assert tracking.scan_tracking_table(spark, name).count() == 0
