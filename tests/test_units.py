@@ -339,3 +339,20 @@ def test_tracking_table_refuses_a_null_column(spark):
     with pytest.raises(Exception):
         tracking.append_runs(spark, name, run)
     assert tracking.scan_tracking_table(spark, name).count() == 0
+
+
+def test_asof_scoring_uses_the_model_in_force_at_send_time(spark):
+    from marketframe.operators.models import valid_models
+    from marketframe.operators.requests import predict_volume_asof
+    t0, t1 = dt.datetime(2026, 7, 1, 12), dt.datetime(2026, 7, 3, 9)
+    models = spark.createDataFrame([_model(5, "AAA", t0), _model(9, "AAA", t0),
+                                    _model(7, "AAA", t1)], VOLUME_MODELS)
+    at = [dt.datetime(2026, 7, 1, 11), t0, dt.datetime(2026, 7, 2, 23), t1,
+          dt.datetime(2026, 7, 20)]
+    # Requests made up for the test, sent around two model saves.
+    reqs = spark.createDataFrame([(i, ts, ts, "AAA", "0.5", "0.5") for i, ts in enumerate(at)],
+                                 PREDICT_REQUESTS)
+    got = {r["request_id"]: (r["model_id"], r["error"])
+           for r in predict_volume_asof(reqs, valid_models(models)).collect()}
+    assert got == {0: (None, "no_model"), 1: (9, None), 2: (9, None), 3: (7, None),
+                   4: (7, None)}
