@@ -104,7 +104,11 @@ def test_hourly_counts_over_batches_match_sql(spark):
     assert_same_rows(got, want, ["window_start"])
     late = spark.read.parquet(f"{root}/late")
     assert late.filter(~request_stream.is_late()).count() == 0
-    assert late.count() > 0
+    want_late = duck_for(scale_dir(BASE)).execute(
+        "SELECT count(DISTINCT request_id) FROM predict_requests "
+        "WHERE received_at > sent_at + INTERVAL 24 HOURS").fetchone()[0]
+    assert late.count() == want_late > 0
+    assert late.select("request_id").distinct().count() == want_late
 
 
 def test_incremental_merge_is_idempotent_and_ignores_older_late_deliveries(spark):
