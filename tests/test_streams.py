@@ -184,3 +184,36 @@ def test_update_empties_features_of_a_symbol_whose_redelivery_is_short(spark):
     bars = {r["symbol"]: r["count"] for r in read_stage(spark, stage, PROCESSED_BARS)
             .groupBy("symbol").count().collect()}
     assert bars == {"ABC": 10, "KEEP": 40}
+
+
+def test_retry_in_a_later_batch_is_scored_once(spark):
+    import datetime as dt
+
+    import pandas as pd
+    import pyarrow as pa
+
+    from marketframe.schemas import PREDICT_REQUESTS
+
+    served = served_models(read_table(spark, scale_dir(BASE), "volume_models"))
+    symbol = served.orderBy("symbol").first()["symbol"]
+    t = dt.datetime(2026, 7, 1, 10)
+    # Requests made up for the test; request 2 is retried in the next file.
+    first = [(1, t, t, symbol, "100", "90"), (2, t, t + dt.timedelta(minutes=1), symbol, "5", "7")]
+    second = [(2, t, t + dt.timedelta(minutes=1), symbol, "5", "7"),
+              (3, t, t + dt.timedelta(minutes=2), "NOPE", "1", "1")]
+    folder = tempfile.mkdtemp(prefix="retries-")
+    names = [f.name for f in PREDICT_REQUESTS.fields]
+    arrow_schema = pq.read_schema(table_path(scale_dir(BASE), "predict_requests"))
+    for i, rows in enumerate([first, second]):
+        path = os.path.join(folder, f"part-{i}.parquet")
+        frame = pd.DataFrame(rows, columns=names)
+        pq.write_table(pa.Table.from_pandas(frame, schema=arrow_schema, preserve_index=False),
+                       path)
+        os.utime(path, (2_000_000 + i, 2_000_000 + i))
+    root = tempfile.mkdtemp(prefix="retry-stream-")
+    stream = table_stream(spark, folder, "predict_requests", max_files_per_trigger=1)
+    request_stream.start_scoring(stream, served, f"{root}/out",
+                                 f"{root}/checkpoint").awaitTermination()
+    out = spark.read.schema(request_stream.RESULTS).parquet(f"{root}/out")
+    got = sorted((r["request_id"], r["error"]) for r in out.collect())
+    assert got == [(1, None), (2, None), (3, "no_model")]
