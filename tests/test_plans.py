@@ -49,3 +49,10 @@ def test_request_scan_reads_only_the_columns_it_needs(spark):
 def test_no_python_outside_training(spark, job):
     plan = plan_of(job(spark, scale_dir("sf0.01")))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_delivery_cutoff_is_pushed_to_the_scan(spark):
+    from marketframe.plans.incremental import split_deliveries
+    first, second, _ = split_deliveries(spark, scale_dir("sf0.01"), "2026-07-02 00:00:00")
+    assert "LessThanOrEqual(delivered_at" in plan_of(first)
+    assert "GreaterThan(delivered_at" in plan_of(second)
