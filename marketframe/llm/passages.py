@@ -1,8 +1,8 @@
 """Removal of passages that repeat across documents.
 
-Recurring windows of words are found by digests that are counted over all documents.  They are then
-compiled into Aho-Corasick automata, one for each slice of documents, and all documents stream
-through the automaton of their slice, which locates every occurrence of every recurring window.
+Recurring windows of words are found by digests that are counted over all documents.  The passages
+they make up are then compiled into Aho-Corasick automata, one for each slice of documents.  Every
+document that holds any streams through the automaton of its slice, which locates all occurrences.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def _anchors(docs: DataFrame) -> DataFrame:
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, x, y``: place and 128-bit digest of windows whose anchor is in ``anchors``."""
+    """``doc_id, at, x, y``: place and 96-bit digest of windows whose anchor is in ``anchors``."""
     def compute(batch: pa.RecordBatch) -> dict:
         rows = []
         for doc, known, text in zip(batch["doc_id"].to_pylist(), batch["anchors"],
@@ -48,13 +48,13 @@ def _windows(docs: DataFrame) -> DataFrame:
             hashes, phrases, anchor = window_anchors(text.split())
             known = known.values.to_numpy().view(np.uint64)
             at = np.flatnonzero(np.isin(phrases[anchor], known))
-            rows.append((np.full(len(at), doc), at, *(
-                grams.gram_hashes(hashes, WINDOW_WORDS, f)[at].view(np.int64)
-                for f in grams.FACTORS)))
-        doc, at, x, y = map(np.concatenate, zip(*rows, strict=True))
-        return {"doc_id": doc, "at": at.astype(np.int32), "x": x, "y": y}
+            x, y = (grams.gram_hashes(hashes, WINDOW_WORDS, f)[at] for f in grams.FACTORS)
+            rows.append((np.full(len(at), doc), at.astype(np.int32), x.view(np.int64),
+                         (y >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+        return dict(zip(("doc_id", "at", "x", "y"),
+                        map(np.concatenate, zip(*rows, strict=True)), strict=True))
 
-    return common.map_texts(docs, compute, "doc_id long, at int, x long, y long")
+    return common.map_texts(docs, compute, "doc_id long, at int, x long, y int")
 
 
 def recurring_windows(docs: DataFrame) -> DataFrame:
@@ -64,51 +64,59 @@ def recurring_windows(docs: DataFrame) -> DataFrame:
     ``first_doc`` (where the window occurs first), ``shift`` (its place there minus the place here)
     and ``places``.
     """
-    anchors = common.staged(_anchors(docs), "anchors")
-    twice = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    known = anchors.join(twice, "anchor", "left_semi").groupBy("doc_id").agg(
-        F.collect_set("anchor").alias("anchors"))
-    windows = common.staged(_windows(docs.join(known, "doc_id")), "windows")
-    first = common.staged(
-        windows.groupBy("x", "y").agg(F.min(F.struct("doc_id", "at")).alias("first"),
-                                      F.count("*").alias("n")).where("n > 1")
-        .select("x", "y", F.col("first.doc_id").alias("first_doc"),
-                F.col("first.at").alias("first_at")), "first-windows")
-    later = (F.col("doc_id") != F.col("first_doc")) | (F.col("at") != F.col("first_at"))
-    return (windows.join(first, ["x", "y"]).where(later)
+    with common.scratch(docs.sparkSession, "windows") as folder:
+        anchors = common.staged(_anchors(docs), "anchors", folder)
+        twice = common.staged(anchors.groupBy("anchor").count().where("count > 1")
+                              .select("anchor"), "recurring-anchors", folder)
+        known = anchors.join(twice, "anchor", "left_semi").groupBy("doc_id").agg(
+            F.collect_set("anchor").alias("anchors"))
+        windows = common.staged(_windows(docs.join(known, "doc_id")), "windows", folder)
+        first = common.staged(
+            windows.groupBy("x", "y").agg(F.min(F.struct("doc_id", "at")).alias("first"),
+                                          F.count("*").alias("n")).where("n > 1")
+            .select("x", "y", F.col("first.doc_id").alias("first_doc"),
+                    F.col("first.at").alias("first_at")), "first", folder)
+        later = (F.col("doc_id") != F.col("first_doc")) | (F.col("at") != F.col("first_at"))
+        return common.staged(
+            windows.join(first, ["x", "y"]).where(later)
             .groupBy("doc_id", "first_doc", (F.col("first_at") - F.col("at")).alias("shift"))
             .agg(F.collect_list("at").alias("places"))
             .groupBy("doc_id").agg(
-                F.collect_list(F.struct("first_doc", "shift", "places")).alias("repeats")))
+                F.collect_list(F.struct("first_doc", "shift", "places")).alias("repeats")),
+            "repeats")
 
 
 def find_repeats(docs: list[int], texts: list[list[bytes]], repeats: list) -> list[np.ndarray]:
     """For each document, which words lie in a window that starts earlier elsewhere.
 
-    Compiles the recurring windows of these documents into one automaton and runs all of them
+    Compiles the recurring passages of these documents into one automaton and runs the documents
     through it.  Words are numbered, so the automaton's letters are words.
     """
     import ahocorasick
 
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
     number: dict[bytes, int] = {}
-    coded = [tuple(number.setdefault(w, len(number)) for w in words) if found is not None else ()
+    coded = [tuple(number.setdefault(w, len(number)) for w in words) if found else ()
              for words, found in zip(texts, repeats, strict=True)]
     for code, found in zip(coded, repeats, strict=True):
         for source in found or ():
-            for at in source["places"]:
-                automaton.add_word(code[at:at + WINDOW_WORDS],
-                                   (source["first_doc"], at + source["shift"]))
+            places = np.sort(source["places"])
+            for run in np.split(places, np.flatnonzero(np.diff(places) > 1) + 1):
+                at, end = int(run[0]), int(run[-1]) + WINDOW_WORDS
+                passage, first = code[at:end], (source["first_doc"], at + source["shift"])
+                known = automaton.get(passage, None)
+                automaton.add_word(passage, min(known or (*first, end - at), (*first, end - at)))
     covered = [np.zeros(len(words), bool) for words in texts]
     if not len(automaton):
         return covered
     automaton.make_automaton()
     for doc, code, mark in zip(docs, coded, covered, strict=True):
         steps = np.zeros(len(mark) + 1, np.int64)
-        for end, first in automaton.iter(code) if code else ():
-            if first < (doc, end - WINDOW_WORDS + 1):
-                steps[end - WINDOW_WORDS + 1] += 1
-                steps[end + 1] -= 1
+        for last, (first_doc, first_at, length) in automaton.iter(code) if code else ():
+            at = last - length + 1
+            if (first_doc, first_at) < (doc, at):
+                steps[at] += 1
+                steps[last + 1] -= 1
         mark[:] = np.cumsum(steps[:-1]) > 0
     return covered
 
@@ -136,34 +144,30 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = common.unique_documents(docs)
     text = F.coalesce("text", F.lit(""))
-    keys = common.staged(docs.select("doc_id", F.sha2(text, 256).alias("key")),
-                         "text-keys")
+    keys = common.staged(docs.select("doc_id", F.sha2(text, 256).alias("key")), "text-keys")
     groups = common.staged(keys.groupBy("key").agg(F.min("doc_id").alias("first"),
-                                                   F.count("*").alias("n_rows")), "equal-texts")
-    copies = groups.where("n_rows > 1")
-    later = (common.join_groups(keys.join(copies, "key", "left_semi"), copies, "key")
-             .where("doc_id != first").select("doc_id", "first", "n_rows"))
-    later = common.staged(later, "copies")
-    own = docs.select("doc_id", text.alias("text")).join(later, "doc_id", "left_anti")
+                                                   F.count("*").alias("n_rows"))
+                           .where("n_rows > 1"), "equal-texts")
+    copies = common.staged(
+        common.join_groups(keys.join(groups, "key", "left_semi"), groups, "key")
+        .where("doc_id != first").select("doc_id"), "copies")
+    repeats = recurring_windows(docs.join(copies, "doc_id", "left_anti"))
+    marks = repeats.withColumn("copied", F.lit(False)).unionByName(
+        copies.withColumn("copied", F.lit(True)), allowMissingColumns=True)
 
     def remove(batch: pa.RecordBatch) -> dict:
         texts = common.utf8(batch)
         words = [t.split() for t in texts]
         covered = find_repeats(batch["doc_id"].to_pylist(), words, batch["repeats"].to_pylist())
+        for copied, mark in zip(batch["copied"].to_pylist(), covered, strict=True):
+            if copied and len(mark) >= WINDOW_WORDS:
+                mark[:] = True
         kept = [cut_words(*x).decode() for x in zip(texts, words, covered, strict=True)]
         return {"doc_id": batch["doc_id"], "n_words": pa.array(map(len, words), pa.int64()),
                 "n_removed": pa.array([int(c.sum()) for c in covered], pa.int64()), "kept": kept}
 
-    found = common.staged(
-        common.map_texts(own.join(recurring_windows(own), "doc_id", "left"), remove,
-                         "doc_id long, n_words long, n_removed long, kept string"), "kept-texts")
-    sources = later.groupBy("first").agg(F.count("*").alias("n_rows")).join(
-        found.withColumnRenamed("doc_id", "first"), "first")
-    whole = F.col("n_words") >= WINDOW_WORDS
-    copied = common.join_groups(later.drop("n_rows"), common.staged(sources, "sources"), "first")
-    return found.unionByName(copied.select(
-        "doc_id", "n_words", F.when(whole, F.col("n_words")).otherwise(0).alias("n_removed"),
-        F.when(whole, "").otherwise(F.col("kept")).alias("kept")))
+    return common.map_texts(docs.join(marks, "doc_id", "left"), remove,
+                            "doc_id long, n_words long, n_removed long, kept string")
 
 
 def cleaned_documents(spark: SparkSession, base_dir: str) -> DataFrame:
