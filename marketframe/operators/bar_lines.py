@@ -19,6 +19,7 @@ from marketframe.functions.dates import parse_trade_date
 from marketframe.functions.numbers import nan_to_null, round_half_away
 from marketframe.functions.symbols import symbol_from_path
 from marketframe.operators.joins import lookup_join
+from marketframe.session import cut_lineage
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "adj_close"]
 
@@ -64,13 +65,11 @@ def bars_of_files(lines: DataFrame) -> DataFrame:
     large share of all lines reaches the reducer as one row per map task.
     """
     dated = with_symbol_and_date(lines).filter(F.col("trade_date").isNotNull())
-    last_line = F.max_by(
-        F.struct(*[nan_to_null(F.col(c)).alias(c) for c in PRICE_COLUMNS],
-                 round_half_away(F.col("volume")).alias("volume")),
-        F.col("line_no"))
+    values = {**{c: nan_to_null(F.col(c)) for c in PRICE_COLUMNS},
+              "volume": round_half_away(F.col("volume"))}
+    # One max_by for each column: a struct would need a sort-based aggregate.
     return (dated.groupBy("file_path", "symbol", "trade_date")
-            .agg(last_line.alias("bar"))
-            .select("file_path", "symbol", "trade_date", "bar.*"))
+            .agg(*[F.max_by(v, "line_no").alias(c) for c, v in values.items()]))
 
 
 def latest_file_lines(lines: DataFrame) -> DataFrame:
@@ -79,9 +78,9 @@ def latest_file_lines(lines: DataFrame) -> DataFrame:
     The list of latest files has one row per symbol; it is broadcast when its
     size is checked to be small, and shuffled otherwise.
     """
-    latest = (delivered_files(lines)
-              .filter(F.col("delivery_rank") == 1)
-              .select("file_path"))
+    latest = cut_lineage(delivered_files(lines)
+                         .filter(F.col("delivery_rank") == 1)
+                         .select("file_path"))
     return lookup_join(lines, latest, "file_path", "left_semi")
 
 
@@ -91,7 +90,7 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
     Reasons, in order: ``bad_date``, ``missing_volume``, ``negative_volume``,
     ``high_below_low``.  One row per (file_path, line_no).
     """
-    checked = with_symbol_and_date(distinct_lines(lines))
+    checked = with_symbol_and_date(lines)
     volume = nan_to_null(F.col("volume"))
     high, low = nan_to_null(F.col("high")), nan_to_null(F.col("low"))
     reason = (F.when(F.col("trade_date").isNull(), F.lit("bad_date"))
@@ -100,7 +99,8 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
               .when(high.isNotNull() & low.isNotNull() & (high < low),
                     F.lit("high_below_low")))
     return (checked.select("file_path", "line_no", "date_text", reason.alias("reason"))
-            .filter(F.col("reason").isNotNull()))
+            .filter(F.col("reason").isNotNull())  # few lines, so copies are removed last
+            .dropDuplicates(["file_path", "line_no"]))
 
 
 def delivery_manifest(lines: DataFrame) -> DataFrame:

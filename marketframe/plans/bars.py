@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketframe.functions.symbols import symbol_from_path
 from marketframe.operators import bar_lines as lines_ops
 from marketframe.operators.bars import processed_bars, trading_day_gaps
 from marketframe.operators.directory import (
-    clean_directory, listed_without_bars, name_changes, unmatched_symbols)
+    UnknownSymbolsError, clean_directory, listed_without_bars, name_changes, require_known_symbols,
+    unmatched_symbols)
 from marketframe.operators.rolling import row_index, slice_rows
 from marketframe.schemas import PROCESSED_BARS, PROCESSED_COLUMNS
-from marketframe.session import new_work_dir
+from marketframe.session import cut_lineage, new_work_dir
 from marketframe.sources.stages import read_stage, write_stage, write_table
 from marketframe.sources.tables import read_table
 
@@ -41,6 +44,32 @@ def ingest_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest_to_stage(spark, base_dir, new_work_dir(spark, "processed_bars"))
 
 
+def ingest_strict(lines: DataFrame, directory: DataFrame, stage_dir: str) -> DataFrame:
+    """Write processed bars to ``stage_dir``, or fail before that if a symbol is not listed."""
+    bars = cut_lineage(processed_bars(lines, directory))
+    require_known_symbols(bars, directory)
+    write_stage(bars, stage_dir)
+    return read_stage(lines.sparkSession, stage_dir, PROCESSED_BARS)
+
+
+def ingest_bars_strict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bars of listed symbols only.
+
+    If the strict ingest of all files fails, the files of unlisted symbols are held back until the
+    directory has them, and the rest is ingested strictly.
+    """
+    lines = read_table(spark, base_dir, "bar_lines")
+    directory = clean_directory(read_table(spark, base_dir, "symbol_meta"))
+    stage_dir = new_work_dir(spark, "strict_bars")
+    try:
+        return ingest_strict(lines, directory, stage_dir)
+    except UnknownSymbolsError:
+        unknown = unmatched_bar_symbols(spark, base_dir).select("symbol")
+        listed = (lines.withColumn("symbol", symbol_from_path(F.col("file_path")))
+                  .join(unknown, "symbol", "left_anti").drop("symbol"))
+        return ingest_strict(listed, directory, stage_dir)
+
+
 def ingest_bars_raw_directory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest that looks names up with the directory symbols exactly as written."""
     return ingest_to_stage(spark, base_dir, new_work_dir(spark, "processed_bars_raw"),

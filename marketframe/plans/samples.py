@@ -15,7 +15,7 @@ SCALER_COLUMNS = ["symbol", "column_name", "data_min", "data_max"]
 SAMPLE_COLUMNS = ["symbol", "trade_date", "x", "y", "split", "fold"]
 
 
-def samples_to_stage(featured: DataFrame, stage_dir: str) -> DataFrame:
+def samples_to_stage(featured: DataFrame, stage_dir: str, folds: int = 3) -> DataFrame:
     """Write samples (partitioned by symbol) with their scaler ranges beside them.
 
     Returns the stored samples, scaler range columns included.
@@ -24,7 +24,7 @@ def samples_to_stage(featured: DataFrame, stage_dir: str) -> DataFrame:
     per (symbol, column) with the range the samples were scaled with.
     """
     spark = featured.sparkSession
-    samples = sample_ops.one_step_samples(featured)
+    samples = sample_ops.one_step_samples(featured, folds)
     write_stage(samples, f"{stage_dir}/samples")
     stored = read_stage(spark, f"{stage_dir}/samples", TRAINING_SAMPLES)
     ranges = stored.groupBy("symbol").agg(

@@ -5,7 +5,8 @@ Each file is ``<folder>/YYYYMMDD/<SYMBOL>.csv`` with the header
 seven-field schema (no inference) in one scan of the whole folder.  Volume is
 read as a double, so ``100.0`` stays a number, and rounded later by ingest.
 
-Line numbers come from each file's split offset and the row order inside the
+A file is delivered on the date in its folder's name, whatever its time stamp says, so a copy that is
+restored later stays old.  Line numbers come from each file's split offset and the row order inside the
 split, numbered per file by a window keyed on the file.
 """
 
@@ -45,7 +46,9 @@ def read_landed_csv(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
         "*",
         decoded_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.col("_metadata.file_modification_time").alias("delivered_at"),
+        F.try_to_timestamp(
+            F.regexp_extract("_metadata.file_path", r"/(\d{8})/[^/]*$", 1),
+            F.lit("yyyyMMdd")).alias("delivered_at"),
         F.monotonically_increasing_id().alias("_pos"))
     in_file = Window.partitionBy("file_path").orderBy("_block", "_pos")
     return located.select(

@@ -84,9 +84,12 @@ def clear_emptied(stage_dir: str, schema: T.StructType, rewritten: DataFrame,
     """Empty the partitions of rewritten symbols that a rewrite left without rows.
 
     ``rewritten`` lists the symbols a run replaced and ``written`` is what it
-    wrote.  Such symbols are rare (a re-delivery with no usable line, or one
-    too short for a full window), so their list is small.
+    wrote.  Only symbols that have a partition count, so they are rare: a
+    re-delivery with no usable line, or one too short for a full window.
     """
-    emptied = rewritten.join(written.select(partition_by).distinct(), partition_by, "left_anti")
+    spark = written.sparkSession
+    held = read_stage(spark, stage_dir, schema, partition_by).select(partition_by).distinct()
+    emptied = (rewritten.join(written.select(partition_by).distinct(), partition_by, "left_anti")
+               .join(held, partition_by, "left_semi"))
     clear_partitions(written.sparkSession, stage_dir, schema,
                      [r[partition_by] for r in emptied.collect()], partition_by)

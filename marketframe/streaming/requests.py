@@ -1,15 +1,14 @@
 """Streaming prediction requests: scoring once per request, and hourly counts.
 
-Retries are identical rows that may arrive later; each request_id is kept
-once within a retry horizon by ``dropDuplicatesWithinWatermark`` on the
-arrival time.  Arrival order makes arrival time a safe watermark: no request
-is ever behind it.
+Retries are identical rows that may arrive in a later batch.  Each batch therefore leaves out the
+requests that other batches have stored.  Copies of a request share ``received_at``, so only what is
+stored for the batch's own arrival dates is looked at, however late the batch is.  A batch that is
+replayed after a stop replaces its own rows.
 """
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,13 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.operators.models import served_models
 from marketframe.operators.requests import RESULT_COLUMNS, parse_requests, score_parsed
-from marketframe.session import new_work_dir
+from marketframe.session import cut_lineage, new_work_dir
 from marketframe.sources.tables import read_table
 from marketframe.streaming.sources import table_stream, table_stream_path
 
-RETRY_HORIZON = "48 hours"
-# Delay of the sending-time watermark: the on-time limit plus room for clock skew.
-SEND_HORIZON = "72 hours"
+STORED = [T.StructField("batch_id", T.LongType()), T.StructField("arrival_date", T.DateType())]
+"""Partition columns of what a request stream stores."""
 
 RESULTS = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("symbol", T.StringType()),
@@ -31,35 +29,55 @@ RESULTS = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
-HOURLY = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("n_requests", T.LongType()),
-    T.StructField("n_symbols", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("attempt", T.StringType()),
+COUNTED = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("symbol", T.StringType()),
+    T.StructField("sent_at", T.TimestampType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("late", T.BooleanType()),
 ])
 
 
-def unique_requests(requests: DataFrame, horizon: str = RETRY_HORIZON,
-                    time_column: str = "received_at") -> DataFrame:
-    """Each request_id once among rows within ``horizon`` of each other."""
-    return (requests.withWatermark(time_column, horizon)
-            .dropDuplicatesWithinWatermark(["request_id"]))
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What a stream has stored so far (nothing before its first batch)."""
+    schema = T.StructType([*schema.fields, *STORED])
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def new_requests(batch: DataFrame, batch_id: int, stored: DataFrame) -> DataFrame:
+    """Each request of a batch once, without those that other batches stored."""
+    batch = (batch.dropDuplicates(["request_id"])
+             .withColumns({"batch_id": F.lit(batch_id).cast("long"),
+                           "arrival_date": F.to_date("received_at")}))
+    dates = [r[0] for r in batch.select("arrival_date").distinct().collect()]
+    held = stored.where((F.col("batch_id") != batch_id) & F.col("arrival_date").isin(dates))
+    return batch.join(held.select("request_id"), "request_id", "left_anti")
+
+
+def _store(rows: DataFrame, path: str) -> None:
+    """Write a batch's rows; replaying the batch replaces them."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id", "arrival_date").parquet(path))
 
 
 def start_scoring(requests: DataFrame, served: DataFrame, output: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Score each request once and append results to the Parquet table ``output``.
+    """Score each request once and append results to the Parquet table ``output``."""
+    def score(batch: DataFrame, batch_id: int) -> None:
+        stored = _stored(batch.sparkSession, output, RESULTS)
+        fresh = cut_lineage(new_requests(batch, batch_id, stored))
+        scored = score_parsed(parse_requests(fresh), served).select(RESULT_COLUMNS)
+        _store(scored.join(fresh.select("request_id", "batch_id", "arrival_date"), "request_id"),
+               output)
+
+    writer = requests.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-    The file sink commits each batch through the checkpoint's log, so a
-    restart neither loses nor repeats results.
-    """
-    scored = score_parsed(parse_requests(unique_requests(requests)), served)
-    writer = (scored.select(RESULT_COLUMNS).writeStream.format("parquet")
-              .option("path", output).option("checkpointLocation", checkpoint)
-              .outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+
+def read_results(spark: SparkSession, output: str) -> DataFrame:
+    """The results that a scoring stream has stored."""
+    return _stored(spark, output, RESULTS).select(RESULT_COLUMNS)
 
 
 def predict_volume_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,60 +87,47 @@ def predict_volume_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     requests = table_stream(spark, table_stream_path(base_dir, "predict_requests"),
                             "predict_requests")
     start_scoring(requests, served, f"{root}/results", f"{root}/checkpoint").awaitTermination()
-    return spark.read.schema(RESULTS).parquet(f"{root}/results")
+    return read_results(spark, f"{root}/results")
 
 
 def is_late(late_after: str = "24 hours") -> F.Column:
     return F.col("received_at") > F.col("sent_at") + F.expr(f"INTERVAL {late_after}")
 
 
-def start_hourly_counts(requests: DataFrame, counts_dir: str, late_dir: str,
-                        checkpoint_root: str, late_after: str = "24 hours",
-                        available_now: bool = True) -> list[StreamingQuery]:
-    """Count on-time requests per hour of sending time; set late ones aside.
-
-    Late requests go to the Parquet table ``late_dir``.  Hourly counts are
-    kept in update mode: every batch writes the hours it changed into a new
-    folder of ``counts_dir`` named by batch and attempt (a replayed batch
-    writes the same rows again), and :func:`read_hourly_counts` takes each
-    hour's row from the latest batch.  Distinct
-    symbols per hour are a set bounded by the number of symbols.
-
-    The counts use one watermark, on sending time, for both the retry
-    deduplication and the hourly state, so finished hours leave the state.
-    An on-time request is sent at most ``late_after`` before it arrives and
-    arrivals are ordered, so with ``SEND_HORIZON`` as delay no on-time
-    request falls behind it.  The late side output keeps its own watermark
-    on arrival time.
+def start_hourly_counts(requests: DataFrame, output: str, checkpoint: str,
+                        late_after: str = "24 hours",
+                        available_now: bool = True) -> StreamingQuery:
+    """Store each request once, told apart as late or on time.
+
+    No client's clock can make others' requests late or lost: nothing is left out by time.
+    :func:`read_hourly_counts` and :func:`read_late_requests` read the two tables.
     """
-    late = (unique_requests(requests).filter(is_late(late_after))
-            .writeStream.format("parquet")
-            .option("path", late_dir)
-            .option("checkpointLocation", f"{checkpoint_root}/late").outputMode("append"))
-    on_time = unique_requests(requests, SEND_HORIZON, "sent_at").filter(~is_late(late_after))
-    counts = (on_time.groupBy(F.window("sent_at", "1 hour"))
-              .agg(F.count(F.lit(1)).alias("n_requests"),
-                   F.size(F.collect_set("symbol")).cast("bigint").alias("n_symbols")))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        (batch.select(F.col("window.start").alias("window_start"), "n_requests", "n_symbols")
-         .write.mode("errorifexists")
-         .parquet(f"{counts_dir}/batch_id={batch_id}/attempt={attempt}"))
-
-    hourly = (counts.writeStream.outputMode("update").foreachBatch(publish)
-              .option("checkpointLocation", f"{checkpoint_root}/hourly"))
-    if available_now:
-        late, hourly = late.trigger(availableNow=True), hourly.trigger(availableNow=True)
-    return [late.start(), hourly.start()]
-
-
-def read_hourly_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
-    """Each hour's latest count."""
-    rows = spark.read.schema(HOURLY).parquet(counts_dir)
-    latest = F.max_by(F.struct("n_requests", "n_symbols"), F.col("batch_id"))
-    return (rows.groupBy("window_start").agg(latest.alias("c"))
-            .select("window_start", "c.n_requests", "c.n_symbols"))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        stored = _stored(batch.sparkSession, f"{output}/requests", COUNTED)
+        fresh = cut_lineage(new_requests(batch, batch_id, stored)
+                            .withColumn("late", F.coalesce(is_late(late_after), F.lit(False)))
+                            .select(*COUNTED.fieldNames(), "batch_id", "arrival_date"))
+        hour = F.date_trunc("hour", "sent_at").alias("window_start")
+        _store(fresh.where("NOT late").groupBy("batch_id", "arrival_date", hour, "symbol")
+               .agg(F.count("*").alias("n_requests")), f"{output}/hourly")
+        _store(fresh, f"{output}/requests")
+
+    writer = requests.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
+    """On-time requests and their symbols per hour of sending time."""
+    schema = "window_start timestamp, symbol string, n_requests long, batch_id long, " \
+             "arrival_date date"
+    return (spark.read.schema(schema).parquet(f"{output}/hourly")
+            .groupBy("window_start").agg(F.sum("n_requests").alias("n_requests"),
+                                         F.countDistinct("symbol").alias("n_symbols")))
+
+
+def read_late_requests(spark: SparkSession, output: str) -> DataFrame:
+    """The requests set aside because they arrived too late."""
+    return _stored(spark, f"{output}/requests", COUNTED).where("late").drop("late")
 
 
 def requests_per_hour_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,10 +135,8 @@ def requests_per_hour_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_work_dir(spark, "hourly_requests")
     requests = table_stream(spark, table_stream_path(base_dir, "predict_requests"),
                             "predict_requests")
-    for query in start_hourly_counts(requests, f"{root}/hourly", f"{root}/late",
-                                     f"{root}/checkpoint"):
-        query.awaitTermination()
-    return read_hourly_counts(spark, f"{root}/hourly")
+    start_hourly_counts(requests, f"{root}/counts", f"{root}/checkpoint").awaitTermination()
+    return read_hourly_counts(spark, f"{root}/counts")
 
 
 # Reference SQL (DuckDB, input tables registered as views under their names)

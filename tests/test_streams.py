@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe.operators.directory import clean_directory
+from marketframe.operators.experiments import load_log
 from marketframe.operators.models import served_models
 from marketframe.operators.requests import predict_volume
 from marketframe.plans.bars import load_processed_bars
@@ -86,7 +87,7 @@ def test_request_stream_scores_each_request_once_across_restarts(spark):
     run()
     os.rename(os.path.join(hold, "late.parquet"), paths[2])
     run()
-    out = spark.read.schema(request_stream.RESULTS).parquet(f"{root}/out")
+    out = request_stream.read_results(spark, f"{root}/out")
     assert out.groupBy("request_id").count().filter("count > 1").count() == 0
     expected = predict_volume(read_table(spark, scale_dir(BASE), "predict_requests"), served)
     assert same_rows(out, expected)
@@ -96,13 +97,12 @@ def test_hourly_counts_over_batches_match_sql(spark):
     folder, _ = split_table("predict_requests", "received_at", 3)
     root = tempfile.mkdtemp(prefix="hourly-")
     stream = table_stream(spark, folder, "predict_requests", max_files_per_trigger=1)
-    for q in request_stream.start_hourly_counts(stream, f"{root}/hourly", f"{root}/late",
-                                               f"{root}/checkpoint"):
-        q.awaitTermination()
+    request_stream.start_hourly_counts(stream, f"{root}/hourly",
+                                       f"{root}/checkpoint").awaitTermination()
     got = request_stream.read_hourly_counts(spark, f"{root}/hourly")
     want = duck_for(scale_dir(BASE)).execute(request_stream.HOURLY_COUNTS_SQL).fetchdf()
     assert_same_rows(got, want, ["window_start"])
-    late = spark.read.parquet(f"{root}/late")
+    late = request_stream.read_late_requests(spark, f"{root}/hourly")
     assert late.filter(~request_stream.is_late()).count() == 0
     want_late = duck_for(scale_dir(BASE)).execute(
         "SELECT count(DISTINCT request_id) FROM predict_requests "
@@ -147,7 +147,10 @@ def test_publishing_twice_keeps_ids_and_adds_nothing(spark, back):
     assert sorted(tuple(r) for r in second.collect()) == first_rows
     ids = sorted(r["experiment_id"] for r in first.collect())
     assert ids == list(range(1, len(ids) + 1))
-    assert refused.count() >= 0
+    runs = load_log(log).groupBy("symbol").count().where(F.col("count") > back).count()
+    assert refused.count() == runs - len(ids)
+    nothing_missing = F.col("mean_test_score").isNotNull() & F.col("std_test_score").isNotNull()
+    assert refused.where(nothing_missing).count() == 0
 
 
 def test_update_empties_features_of_a_symbol_whose_redelivery_is_short(spark):
@@ -214,6 +217,86 @@ def test_retry_in_a_later_batch_is_scored_once(spark):
     stream = table_stream(spark, folder, "predict_requests", max_files_per_trigger=1)
     request_stream.start_scoring(stream, served, f"{root}/out",
                                  f"{root}/checkpoint").awaitTermination()
-    out = spark.read.schema(request_stream.RESULTS).parquet(f"{root}/out")
+    out = request_stream.read_results(spark, f"{root}/out")
     got = sorted((r["request_id"], r["error"]) for r in out.collect())
     assert got == [(1, None), (2, None), (3, "no_model")]
+
+
+def write_requests(rows, per_file=1):
+    """Requests made up for a test, as files that arrive one after the other."""
+    import pandas as pd
+    import pyarrow as pa
+
+    folder = tempfile.mkdtemp(prefix="requests-")
+    schema = pq.read_schema(table_path(scale_dir(BASE), "predict_requests"))
+    for i in range(0, len(rows), per_file):
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        frame = pd.DataFrame(rows[i:i + per_file], columns=schema.names)
+        pq.write_table(pa.Table.from_pandas(frame, schema=schema, preserve_index=False), path)
+        os.utime(path, (3_000_000 + i, 3_000_000 + i))
+    return folder
+
+
+def test_requests_far_behind_or_ahead_of_others_are_neither_lost_nor_late(spark):
+    import datetime as dt
+
+    t, day = dt.datetime(2026, 7, 10, 10, 5), dt.timedelta(days=1)
+    rows = [(1, t, t, "A", "1", "1"), (2, t + 365 * day, t, "B", "1", "1"),
+            (3, t - 3 * day, t - 3 * day, "A", "1", "1"), (4, t, t, "A", "1", "1"),
+            (1, t, t, "A", "1", "1")]
+    stream = table_stream(spark, write_requests(rows), "predict_requests", max_files_per_trigger=1)
+    root = tempfile.mkdtemp(prefix="horizon-")
+    served = served_models(read_table(spark, scale_dir(BASE), "volume_models"))
+    request_stream.start_scoring(stream, served, f"{root}/out", f"{root}/a").awaitTermination()
+    ids = [r["request_id"] for r in request_stream.read_results(spark, f"{root}/out").collect()]
+    assert sorted(ids) == [1, 2, 3, 4]
+    request_stream.start_hourly_counts(stream, f"{root}/counts", f"{root}/b").awaitTermination()
+    got = request_stream.read_hourly_counts(spark, f"{root}/counts").orderBy("window_start")
+    assert [tuple(r)[1:] for r in got.collect()] == [(1, 1), (2, 1), (1, 1)]
+
+
+def test_replayed_batch_replaces_its_rows(spark):
+    import datetime as dt
+
+    t = dt.datetime(2026, 7, 10, 10)
+    batch = spark.createDataFrame([(1, t), (2, t)], "request_id long, received_at timestamp")
+    path = tempfile.mkdtemp(prefix="replay-") + "/out"
+    schema = batch.schema
+    for _ in range(2):
+        fresh = request_stream.new_requests(batch, 5, request_stream._stored(spark, path, schema))
+        assert fresh.count() == 2
+        request_stream._store(fresh, path)
+    stored = request_stream._stored(spark, path, schema)
+    assert stored.count() == 2
+    assert request_stream.new_requests(batch, 6, stored).count() == 0
+
+
+def test_features_catch_up_after_a_stop_between_merge_and_refresh(spark):
+    from marketframe.operators.features import featured_bars
+    from marketframe.plans.incremental import refresh_changed, split_deliveries
+    from marketframe.schemas import FEATURED_BARS
+
+    first, second, directory = split_deliveries(spark, scale_dir(BASE), "2026-07-02 00:00:00")
+    root = tempfile.mkdtemp(prefix="stopped-")
+    dirs = f"{root}/bars", f"{root}/featured", f"{root}/manifest", f"{root}/log"
+    merge_deliveries(first, directory, dirs[0], dirs[2])
+    refresh_changed(spark, *dirs)
+    assert merge_deliveries(second, directory, dirs[0], dirs[2]).count() > 0
+    # The run stops here; the next one finds nothing to merge.
+    assert merge_deliveries(second, directory, dirs[0], dirs[2]).count() == 0
+    refresh_changed(spark, *dirs)
+    full = featured_bars(load_processed_bars(spark, scale_dir(BASE)))
+    got = read_stage(spark, dirs[1], FEATURED_BARS)
+    assert same_rows(got, full.select(got.columns))
+
+
+def test_strict_ingest_writes_nothing_when_it_fails(spark):
+    from marketframe.operators.directory import UnknownSymbolsError
+    from marketframe.plans.bars import ingest_strict
+
+    stage = tempfile.mkdtemp(prefix="strict-") + "/bars"
+    lines = read_table(spark, scale_dir(BASE), "bar_lines")
+    listed = clean_directory(read_table(spark, scale_dir(BASE), "symbol_meta")).limit(1)
+    with pytest.raises(UnknownSymbolsError):
+        ingest_strict(lines, listed, stage)
+    assert not os.path.exists(stage)
