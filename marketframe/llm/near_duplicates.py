@@ -88,13 +88,15 @@ def merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 
 def link(tree: np.ndarray, prints: np.ndarray, radius: int = RADIUS) -> np.ndarray:
-    """The first member of each fingerprint's class of linked ones in its tree."""
+    """The first member of each fingerprint's class of linked ones in its tree (from 0)."""
     parent, distance = grow_trees(tree, prints)
     edges = np.where(parent >= 0, parent * 65 + distance, -1)
     order = np.argsort(edges, kind="stable")
     edges = edges[order]
     roots = np.flatnonzero(parent < 0)
-    root = roots[np.searchsorted(tree[roots], tree)]
+    root = np.zeros(len(roots), np.int64)
+    root[tree[roots]] = roots
+    root = root[tree]
     label = np.arange(len(prints))
     todo = [(np.arange(len(prints)), root)]
     while todo:

@@ -83,8 +83,9 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give pieces of 1 to ``capacity`` tokens a ``sequence_id`` and an ``offset``.
 
-    Takes ``row`` (unique) and ``length`` from a staged table and keeps ``row`` only.  Pieces are dealt to packers by a hash, so that no packer holds more than about
-    :data:`PIECES_PER_PACKER` of them however large the table is.
+    Takes ``row`` (unique) and ``length`` from a staged table and keeps ``row`` only.  Pieces are
+    dealt to packers by a hash, so that no packer holds more than about :data:`PIECES_PER_PACKER`
+    of them however large the table is.
     """
     packers = pieces.count() // PIECES_PER_PACKER + 1
 

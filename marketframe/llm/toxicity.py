@@ -109,9 +109,9 @@ def score_texts(texts: list[bytes], model: np.ndarray, known: dict[bytes, float]
         bucket, owner = word_grams(new)
         known.update(zip(new, mean_of(model[bucket, None], owner, len(new))[:, 0].tolist(),
                          strict=True))
-    odds = [top_passage(np.array([known[w] for w in t]))[1] + float(model[-1]) if t else -np.inf
+    odds = [top_passage(np.array([known[w] for w in t]))[1] + float(model[-1]) if t else None
             for t in texts]
-    return (1 / (1 + np.exp(-np.clip(odds, -700, 700)))).tolist() if texts else []
+    return [0.0 if x is None else float(1 / (1 + np.exp(-np.clip(x, -700, 700)))) for x in odds]
 
 
 def fit(labelled: DataFrame) -> np.ndarray:
