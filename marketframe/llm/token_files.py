@@ -37,8 +37,9 @@ FILE_BYTES = 32 << 20
 
 def train_dictionary(docs: DataFrame, tokenizer: str, end: int = END_ID) -> bytes:
     """A zstandard dictionary of serialized ids; empty where there is too little text for one."""
-    sample = (docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(TRAINING_DOCUMENTS).coalesce(1))
+    chosen = (docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
+              .limit(TRAINING_DOCUMENTS))
+    sample = docs.join(F.broadcast(chosen), "doc_id").select("text").coalesce(1)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         samples = [ids + end.to_bytes(4, "little") for batch in batches

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
 """Words whose ids an encoder remembers before it starts afresh."""
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = dict(zip([b for b in range(256) if b not in VISIBLE], range(256, 324), strict=True))
+"""Byte-level tokenizers write bytes that aren't visible characters as letters from 256 on."""
 
 
 def default_tokenizer() -> str:
@@ -33,21 +35,28 @@ class Encoder:
         probe = "Some words, said\n twice  (some Words) 12\tend."
         one = self._encode([probe])[0]
         self.by_word = one == b"".join(self._encode(probe.split()))
-        self.lower_cases = self.by_word and self._encode(["Some"])[0] == self._letters("some")
+        self.by_letters = self.by_word and all(
+            self._encode([w])[0] == self._letters(w[:-1]) + self._encode([w[-1]])[0]
+            for w in ("Some,", "\u00c9T\u00c9.", "Stra\u00dfe,"))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def _letters(self, word: str) -> bytes:
-        """Ids of a word of lower-case ASCII letters, which no normalization changes."""
-        return b"".join(t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(word))
+        """Ids of a word of Latin letters: lower-casing is all that normalization does to it."""
+        letters = word.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
 
     def _learn(self, words: set[bytes]) -> None:
+        marks = dict(zip(",.", self._encode([",", "."]), strict=True)) | {"": b""}
         rest = []
         for word in words:
-            if self.lower_cases and word.isalpha():  # of bytes: ASCII letters only
-                self.known[word] = self._letters(word.decode().lower())
+            text = word.decode()
+            mark = text[-1] if text[-1] in ",." else ""
+            core = text[:-1] if mark else text
+            if self.by_letters and core.isalpha() and max(core) < "\u0250" and "\u0130" not in core:
+                self.known[word] = self._letters(core) + marks[mark]
             else:
                 rest.append(word)
         self.known.update(zip(rest, self._encode([w.decode() for w in rest]), strict=True))

@@ -114,10 +114,15 @@ def score_texts(texts: list[bytes], model: np.ndarray, known: dict[bytes, float]
     return [0.0 if x is None else float(1 / (1 + np.exp(-np.clip(x, -700, 700)))) for x in odds]
 
 
-def fit(labelled: DataFrame) -> np.ndarray:
-    """A model from ``doc_id, text, toxic`` (0 or 1), trained in one task on a bounded sample."""
-    one_label = [labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
-                 .limit(TRAINING_DOCUMENTS) for label in (0, 1)]
+def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """A model from texts and their labels (``doc_id, toxic``: 0 or 1).
+
+    Trained in one task on a bounded sample, which is chosen before any text is read.
+    """
+    of_label = [labels.where(F.col("toxic") == label).select("doc_id", "toxic")
+                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+                for label in (0, 1)]
+    sample = docs.join(F.broadcast(of_label[0].union(of_label[1])), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(t, y) for b in batches
@@ -126,8 +131,8 @@ def fit(labelled: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"model": pa.array([model.tolist()],
                                                             pa.list_(pa.float32()))})
 
-    found = (one_label[0].union(one_label[1]).select("text", F.col("toxic").cast("int"))
-             .coalesce(1).mapInArrow(run, "model array<float>").first())
+    found = (sample.select("text", F.col("toxic").cast("int")).repartition(1)
+             .mapInArrow(run, "model array<float>").first())
     return np.array(found["model"] if found else np.zeros(BUCKETS + 1), np.float32)
 
 
@@ -150,7 +155,7 @@ def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = common.read(spark, base_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = common.read(spark, base_dir, "labels").where(~held_out & F.col("toxic").isNotNull())
-    model = fit(docs.join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = fit(docs, labels)
     return score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -262,7 +262,7 @@ def test_rows_without_or_with_repeated_ids(spark):
 def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id string, text string")
-    model = toxicity.fit(none.selectExpr("doc_id", "text", "0 AS toxic"))
+    model = toxicity.fit(none, none.selectExpr("doc_id", "0 AS toxic"))
     pages = spark.createDataFrame([], "page_id long, url string")
     results = [packing.pack_documents(none, tokens.default_tokenizer()),
                sharding.shard_documents(none), quality.judge(none), toxicity.score(none, model),
