@@ -12,7 +12,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.dates import parse_trade_date
@@ -143,14 +143,20 @@ def out_of_order_lines(lines: DataFrame) -> DataFrame:
 
 
 def restatements(lines: DataFrame) -> DataFrame:
-    """Adjusted closes that a symbol's latest file changed against the previous one."""
-    files = delivered_files(lines).filter(F.col("delivery_rank") <= 2)
-    bars = bars_of_files(lines.join(files.select("file_path"), "file_path", "left_semi"))
-    ranked = bars.join(files.select("file_path", "delivery_rank"), "file_path")
-    new = ranked.filter(F.col("delivery_rank") == 1).select(
-        "symbol", "trade_date", F.col("adj_close").alias("new_adj_close"))
-    old = ranked.filter(F.col("delivery_rank") == 2).select(
-        "symbol", "trade_date", F.col("adj_close").alias("old_adj_close"))
-    return (old.join(new, ["symbol", "trade_date"])
-            .filter(~F.col("old_adj_close").eqNullSafe(F.col("new_adj_close")))
+    """Adjusted closes that a symbol's latest file changed against the previous one.
+
+    The bars of both files are built once and meet in one group per symbol and date.
+    """
+    files = cut_lineage(delivered_files(lines).filter(F.col("delivery_rank") <= 2)
+                        .select("file_path", "delivery_rank"))
+    bars = bars_of_files(lookup_join(lines, files.select("file_path"), "file_path", "left_semi"))
+
+    def close_of(rank: int) -> Column:
+        return F.max(F.when(F.col("delivery_rank") == rank, F.col("adj_close")))
+
+    return (lookup_join(bars, files, "file_path", "inner").groupBy("symbol", "trade_date")
+            .agg(close_of(2).alias("old_adj_close"), close_of(1).alias("new_adj_close"),
+                 F.count(F.lit(1)).alias("n_files"))
+            .filter((F.col("n_files") == 2)
+                    & ~F.col("old_adj_close").eqNullSafe(F.col("new_adj_close")))
             .select("symbol", "trade_date", "old_adj_close", "new_adj_close"))

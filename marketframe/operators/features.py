@@ -68,13 +68,33 @@ def variant_diff(a: DataFrame, b: DataFrame, rel_tol: float = 1e-9) -> DataFrame
     right = b.select("symbol", "trade_date", F.lit(True).alias("in_b"),
                      F.col("vol_moving_avg").alias("avg_b"),
                      F.col("adj_close_rolling_med").alias("med_b"))
+    return _differing(left.join(right, ["symbol", "trade_date"], "full_outer"), rel_tol)
 
+
+def own_variants_diff(bars: DataFrame, n: int = WINDOW, rel_tol: float = 1e-9) -> DataFrame:
+    """:func:`variant_diff` of the complete-frame and the partial-frame features of ``bars``.
+
+    Both variants come from the same rows, so one pass of windows gives them without a join.
+    """
+    whole = add_features(bars, n).withColumnsRenamed(
+        {"vol_moving_avg": "avg_a", "adj_close_rolling_med": "med_a"})
+    both = add_features(whole, n, min_periods=1, round_to=0).withColumn("_row", row_index())
+    needed = [c for c in FEATURED_COLUMNS if c in bars.columns] + ["avg_a", "med_a"]
+    in_a = F.forall(F.array(*[F.col(c).isNotNull() for c in needed]), lambda present: present)
+    in_b = F.col("_row") >= n
+    values = {"avg_a": (in_a, "avg_a"), "med_a": (in_a, "med_a"),
+              "avg_b": (in_b, "vol_moving_avg"), "med_b": (in_b, "adj_close_rolling_med")}
+    return _differing(both.filter(in_a | in_b).select(
+        "symbol", "trade_date", in_a.alias("in_a"), in_b.alias("in_b"),
+        *[F.when(there, F.col(c)).alias(name) for name, (there, c) in values.items()]), rel_tol)
+
+
+def _differing(joined: DataFrame, rel_tol: float) -> DataFrame:
     def differs(x, y):
         both = x.isNotNull() & y.isNotNull()
         gap = F.abs(x - y) > F.lit(rel_tol) * F.greatest(F.lit(1.0), F.abs(x))
         return F.when(both, gap).otherwise(x.isNull() != y.isNull())
 
-    joined = left.join(right, ["symbol", "trade_date"], "full_outer")
     in_a = F.coalesce(F.col("in_a"), F.lit(False))
     in_b = F.coalesce(F.col("in_b"), F.lit(False))
     keep = (~in_a | ~in_b | differs(F.col("avg_a"), F.col("avg_b"))

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.numbers import parse_plain_decimal, round_half_away
+from marketframe.operators.joins import lookup_join
 from marketframe.operators.models import (
-    SERVING_COLUMNS, join_models, predicted_volume, with_scaled_output)
+    MODEL_BROADCAST_ROWS, SERVING_COLUMNS, join_models, predicted_volume, with_scaled_output)
 
 RESULT_COLUMNS = ["request_id", "symbol", "model_id", "predicted_volume", "error"]
 
@@ -72,17 +73,18 @@ def predict_volume(requests: DataFrame, served: DataFrame) -> DataFrame:
     return score_requests(requests, served).select(RESULT_COLUMNS)
 
 
-def model_intervals(valid: DataFrame) -> DataFrame:
-    """When each valid model is in force for its symbol.
+def models_by_instant(valid: DataFrame) -> DataFrame:
+    """One valid model per symbol and ``trained_at``: that with the largest model_id."""
+    return (valid.groupBy("symbol", "trained_at")
+            .agg(F.max_by(F.struct(*SERVING_COLUMNS), F.col("model_id")).alias("m"))
+            .select("m.*"))
 
-    Models saved at the same instant resolve to the larger model_id; a model
-    is in force from its trained_at until the next save of the symbol.
-    """
-    per_instant = (valid.groupBy("symbol", "trained_at")
-                   .agg(F.max_by(F.struct(*SERVING_COLUMNS), F.col("model_id")).alias("m"))
-                   .select("m.*"))
+
+def model_intervals(valid: DataFrame) -> DataFrame:
+    """``symbol, trained_at, valid_to``: from each save until the next one of the symbol."""
     order = Window.partitionBy("symbol").orderBy("trained_at")
-    return per_instant.withColumn("valid_to", F.lead("trained_at").over(order))
+    return (valid.select("symbol", "trained_at").distinct()
+            .withColumn("valid_to", F.lead("trained_at").over(order)))
 
 
 def predict_volume_asof(requests: DataFrame, valid: DataFrame) -> DataFrame:
@@ -91,7 +93,8 @@ def predict_volume_asof(requests: DataFrame, valid: DataFrame) -> DataFrame:
     An as-of join without pairing every request with every model: each model
     interval is split into the days it covers (only days that requests span),
     the requests join their (symbol, day) on equality, and a range condition
-    picks the one interval holding ``sent_at``.
+    picks the one interval holding ``sent_at``.  The intervals carry no weights;
+    these are attached once the model is known.
     """
     parsed = parse_requests(distinct_requests(requests)).withColumn(
         "sent_day", F.to_date("sent_at"))
@@ -113,7 +116,9 @@ def predict_volume_asof(requests: DataFrame, valid: DataFrame) -> DataFrame:
             & (parsed["sent_day"] == days["model_day"])
             & (days["trained_at"] <= parsed["sent_at"])
             & (days["valid_to"].isNull() | (parsed["sent_at"] < days["valid_to"])))
-    joined = parsed.join(days, cond, "left").drop("model_symbol", "model_day")
+    timed = parsed.join(days, cond, "left").drop("model_symbol", "model_day", "valid_to")
+    joined = lookup_join(timed, models_by_instant(valid), ["symbol", "trained_at"], "left",
+                         max_broadcast_rows=MODEL_BROADCAST_ROWS)
     return (_finish(joined)
             .select("request_id", "symbol", F.col("served_model_id").alias("model_id"),
                     F.col("predicted").alias("predicted_volume"), "error"))

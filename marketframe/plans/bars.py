@@ -240,6 +240,10 @@ WHERE symbol NOT IN (SELECT symbol FROM directory)
 GROUP BY symbol
 """
 
+LISTED_BARS_SQL = PROCESSED_BARS_CTES + r"""
+SELECT * FROM processed WHERE symbol IN (SELECT symbol FROM directory)
+"""
+
 LISTED_WITHOUT_BARS_SQL = PROCESSED_BARS_CTES + r"""
 SELECT symbol, security_name, is_etf, n_listings FROM directory
 WHERE symbol NOT IN (SELECT symbol FROM processed)

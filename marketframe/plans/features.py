@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators.features import (
-    featured_bars, featured_bars_partial, variant_diff)
+    featured_bars, featured_bars_partial, own_variants_diff)
 from marketframe.operators.rolling import (
     moving_average, multi_window_features, rolling_median, rolling_median_approx)
 from marketframe.plans.bars import PROCESSED_BARS_CTES, ingest_to_stage, load_processed_bars
@@ -73,21 +73,20 @@ def multi_window_volume_features(spark: SparkSession, base_dir: str) -> DataFram
 
 def features_variant_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows where the complete-frame and partial-frame features disagree."""
-    processed = load_processed_bars(spark, base_dir)
-    return variant_diff(featured_bars(processed), featured_bars_partial(processed))
+    return own_variants_diff(load_processed_bars(spark, base_dir))
 
 
 def features_for_period(spark: SparkSession, base_dir: str,
                         start: str = "2020-01-01", end: str = "2020-12-31") -> DataFrame:
     """Featured rows dated in [start, end], with frames reaching before the range.
 
-    The date filter runs after the windows, so the first rows of the range
-    see their full history.
+    Frames only look back: bars after the range are left out before the windows, those before it
+    after them, so the first rows of the range see their full history.
     """
-    featured = load_featured_bars(spark, base_dir)
-    return (featured
-            .filter(F.col("trade_date").between(F.lit(start).cast("date"),
-                                                F.lit(end).cast("date")))
+    bars = load_processed_bars(spark, base_dir).filter(
+        F.col("trade_date") <= F.lit(end).cast("date"))
+    return (featured_bars(bars)
+            .filter(F.col("trade_date") >= F.lit(start).cast("date"))
             .select("symbol", "trade_date", "volume", "vol_moving_avg",
                     "adj_close_rolling_med"))
 

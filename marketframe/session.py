@@ -2,9 +2,9 @@
 
 Jobs never pick a machine-local folder.  Stages, stream checkpoints and
 lineage cuts live under the session's checkpoint directory
-(``spark.checkpoint.dir``), which a cluster points at shared storage.  Only
-when the session has none does :func:`work_root` set one, under the SQL
-warehouse directory, so that local runs and tests still work.
+(``spark.checkpoint.dir``), which a cluster points at shared storage.  Where a
+local session has none, :func:`work_root` sets one under the SQL warehouse
+directory; on a cluster it refuses to guess.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ def work_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_marketframe_checkpoints"
     sc.setCheckpointDir(configured)
