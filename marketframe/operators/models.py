@@ -123,15 +123,41 @@ def predict_featured(featured: DataFrame, served: DataFrame) -> DataFrame:
         "symbol", "trade_date", "model_id", "predicted_scaled", "predicted_volume")
 
 
-def backtest(featured: DataFrame, served: DataFrame) -> DataFrame:
-    """Each featured bar's prediction against the next featured bar's volume."""
+def with_next_day(featured: DataFrame) -> DataFrame:
+    """Featured bars with the date and volume of their symbol's next one; the last has none."""
     nxt = Window.partitionBy("symbol").orderBy("trade_date")
-    paired = (featured.select(
-        "symbol", "trade_date", "vol_moving_avg", "adj_close_rolling_med",
+    return (featured.select(
+        "symbol", "trade_date", "volume", "vol_moving_avg", "adj_close_rolling_med",
         F.lead("trade_date").over(nxt).alias("target_date"),
         F.lead("volume").over(nxt).alias("actual_volume"))
         .filter(F.col("target_date").isNotNull()))
-    return (attach_predictions(paired, served)
+
+
+def naive_comparison(featured: DataFrame, served: DataFrame) -> DataFrame:
+    """Per symbol, next-day errors of its served model and of two forecasts without a model.
+
+    ``last_day`` repeats the day's volume, ``moving_avg`` its trailing mean.  On a tie the plainer
+    forecast is named best, so a model must be better to win.
+    """
+    forecasts = {"model": round_half_away(F.col("predicted_volume")),
+                 "last_day": F.col("volume"), "moving_avg": F.col("vol_moving_avg")}
+
+    def rmse(forecast: Column) -> Column:
+        error = (forecast - F.col("actual_volume")).cast("double")
+        return F.sqrt(F.avg(error * error))
+
+    model, last_day, average = (F.col(f"{name}_rmse") for name in forecasts)
+    best = (F.when((average <= last_day) & (average <= model), "moving_avg")
+            .when(last_day <= model, "last_day").otherwise("model"))
+    return (attach_predictions(with_next_day(featured), served).groupBy("symbol")
+            .agg(F.max("model_id").alias("model_id"), F.count(F.lit(1)).alias("n_rows"),
+                 *[rmse(f).alias(f"{name}_rmse") for name, f in forecasts.items()])
+            .withColumn("best_forecast", best))
+
+
+def backtest(featured: DataFrame, served: DataFrame) -> DataFrame:
+    """Each featured bar's prediction against the next featured bar's volume."""
+    return (attach_predictions(with_next_day(featured), served)
             .select("symbol", "trade_date", "target_date", "model_id",
                     round_half_away(F.col("predicted_volume")).alias("predicted_volume"),
                     F.col("actual_volume").cast("bigint"))

@@ -46,6 +46,13 @@ def prediction_error_by_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_ops.backtest_errors(backtest_predictions(spark, base_dir))
 
 
+def compare_with_naive_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol, whether its served model beats two forecasts that need no model."""
+    featured = load_featured_bars(spark, base_dir)
+    return model_ops.naive_comparison(
+        featured, model_ops.served_models(_models(spark, base_dir)))
+
+
 def score_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid model's negative MSE on its symbol's one-step samples."""
     featured = load_featured_bars(spark, base_dir)
@@ -200,6 +207,17 @@ SELECT symbol, max(model_id) AS model_id, count(*) AS n_rows,
        avg(actual_volume) AS mean_actual
 FROM backtest GROUP BY symbol"""
 
+NAIVE_COMPARISON_SQL = BACKTEST_CTES + """
+SELECT *, CASE WHEN moving_avg_rmse <= last_day_rmse AND moving_avg_rmse <= model_rmse
+               THEN 'moving_avg'
+               WHEN last_day_rmse <= model_rmse THEN 'last_day' ELSE 'model' END AS best_forecast
+FROM (SELECT b.symbol, max(b.model_id) AS model_id, count(*) AS n_rows,
+             sqrt(avg(power(CAST(predicted_volume - actual_volume AS DOUBLE), 2))) AS model_rmse,
+             sqrt(avg(power(CAST(f.volume - actual_volume AS DOUBLE), 2))) AS last_day_rmse,
+             sqrt(avg(power(f.vol_moving_avg - actual_volume, 2))) AS moving_avg_rmse
+      FROM backtest b JOIN featured f ON f.symbol = b.symbol AND f.trade_date = b.trade_date
+      GROUP BY b.symbol)"""
+
 SAMPLES_CTE = """
 , samples AS (
     SELECT * FROM (

@@ -9,6 +9,7 @@ CASES = [
     ("ingest_bars", bars.ingest_bars, bars.PROCESSED_BARS_SQL, ["symbol", "trade_date"]),
     ("ingest_raw", bars.ingest_bars_raw_directory, bars.PROCESSED_BARS_RAW_DIRECTORY_SQL,
      ["symbol", "trade_date"]),
+    ("listed_only", bars.ingest_bars_strict, bars.LISTED_BARS_SQL, ["symbol", "trade_date"]),
     ("directory", bars.clean_symbol_directory, bars.CLEAN_DIRECTORY_SQL, ["symbol"]),
     ("name_changes", bars.directory_name_changes, bars.NAME_CHANGES_SQL, ["row_no"]),
     ("unmatched", bars.unmatched_bar_symbols, bars.UNMATCHED_SYMBOLS_SQL, ["symbol"]),

@@ -12,6 +12,8 @@ CASES = [
     ("backtest", models.backtest_predictions, models.BACKTEST_SQL, ["symbol", "trade_date"]),
     ("prediction_error", models.prediction_error_by_symbol, models.PREDICTION_ERROR_SQL,
      ["symbol"]),
+    ("naive_comparison", models.compare_with_naive_forecasts, models.NAIVE_COMPARISON_SQL,
+     ["symbol"]),
     ("score_models", models.score_models, models.SCORE_MODELS_SQL, ["model_id"]),
     ("cv_score", models.cv_score_summary, models.CV_SCORE_SQL, ["symbol"]),
     ("stale", models.stale_models, models.STALE_MODELS_SQL, ["symbol"]),

@@ -11,7 +11,9 @@ from marketframe.functions.lstm import unit_coefficients
 from marketframe.operators.models import with_scaled_output
 from marketframe.operators.samples import one_step_samples
 from marketframe.operators.training import cross_validate, rank_candidates, tune_and_train
+from marketframe.plans import training
 from marketframe.schemas import FEATURED_BARS
+from tests.conftest import scale_dir
 
 CANDIDATE = {"candidate_id": 0, "num_units": 4, "dropout": 0.2, "batch_size": 16,
              "epochs": 5, "learning_rate": 0.01}
@@ -176,3 +178,11 @@ def test_one_step_path_equals_the_general_path():
         assert np.allclose(a, b, rtol=1e-9, atol=1e-12)
     assert np.allclose(fast.train_loss, slow.train_loss, rtol=1e-9)
     assert np.allclose(fast.val_loss, slow.val_loss, rtol=1e-9)
+
+
+def test_held_out_errors_in_shares_follow_the_scaled_scores(spark):
+    rows = training.held_out_scores(spark, scale_dir("sf0.001")).collect()
+    assert rows
+    for r in rows:
+        assert r["n_test"] > 0 and r["test_score"] <= 0
+        assert (r["test_rmse"] == 0) == (r["test_score"] == 0)
