@@ -102,6 +102,40 @@ def one_step_samples(featured: DataFrame, folds: int = 3, seed: int = SEED) -> D
         *[f"{c}_{b}" for c in SCALED_COLUMNS for b in ("min", "max")])
 
 
+def dated_samples(featured: DataFrame, folds: int = 3) -> DataFrame:
+    """As :func:`one_step_samples`, but nothing about train rows depends on later ones.
+
+    The earliest samples are 'train', the next 'val' and the latest 'test'.  Scaler ranges span the
+    featured rows up to the last train date, and later values may lie outside them.
+    """
+    by_date = Window.partitionBy("symbol").orderBy("trade_date")
+    values = {c: F.col(c).cast("double") for c in SCALED_COLUMNS}
+    rows = featured.select(
+        "symbol", "trade_date", *[v.alias(c) for c, v in values.items()],
+        F.lag(values["vol_moving_avg"]).over(by_date).alias("v0"),
+        F.lag(values["adj_close_rolling_med"]).over(by_date).alias("v1"),
+        (F.row_number().over(by_date) - 1).alias("rank"),
+        (F.count(F.lit(1)).over(_whole_series()) - 1).alias("n"))
+    n_train, n_val, _ = split_sizes(F.col("n"))
+    seen = F.col("rank") <= n_train
+    rows = rows.select("*", *[
+        bound(F.when(seen, F.col(c))).over(_whole_series()).alias(f"{c}_{b}")
+        for c in SCALED_COLUMNS for b, bound in (("min", F.min), ("max", F.max))])
+
+    def scaled(value: str, column: str) -> Column:
+        return scale(F.col(value), F.col(f"{column}_min"), F.col(f"{column}_max"))
+
+    split = (F.when(seen, "train").when(F.col("rank") <= n_train + n_val, "val")
+             .otherwise("test"))
+    return rows.filter("rank > 0").select(
+        "symbol", "trade_date",
+        F.array(F.array(scaled("v0", "vol_moving_avg"),
+                        scaled("v1", "adj_close_rolling_med"))).alias("x"),
+        scaled("volume", "volume").alias("y"), split.alias("split"),
+        F.when(seen, _fold_of(F.col("rank") - 1, n_train, folds)).cast("bigint").alias("fold"),
+        *[f"{c}_{b}" for c in SCALED_COLUMNS for b in ("min", "max")])
+
+
 def _fold_of(pos: Column, t: Column, k: int) -> Column:
     """Fold of the 0-based position ``pos`` among ``t`` rows cut into ``k`` folds.
 

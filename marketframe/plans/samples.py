@@ -15,16 +15,19 @@ SCALER_COLUMNS = ["symbol", "column_name", "data_min", "data_max"]
 SAMPLE_COLUMNS = ["symbol", "trade_date", "x", "y", "split", "fold"]
 
 
-def samples_to_stage(featured: DataFrame, stage_dir: str, folds: int = 3) -> DataFrame:
+def samples_to_stage(featured: DataFrame, stage_dir: str, folds: int = 3,
+                     by_date: bool = False) -> DataFrame:
     """Write samples (partitioned by symbol) with their scaler ranges beside them.
 
     Returns the stored samples, scaler range columns included.
 
     ``stage_dir/samples`` holds the samples and ``stage_dir/scalers`` one row
-    per (symbol, column) with the range the samples were scaled with.
+    per (symbol, column) with the range the samples were scaled with.  With
+    ``by_date`` neither split nor scaling of train rows sees later rows.
     """
     spark = featured.sparkSession
-    samples = sample_ops.one_step_samples(featured, folds)
+    make = sample_ops.dated_samples if by_date else sample_ops.one_step_samples
+    samples = make(featured, folds)
     write_stage(samples, f"{stage_dir}/samples")
     stored = read_stage(spark, f"{stage_dir}/samples", TRAINING_SAMPLES)
     ranges = stored.groupBy("symbol").agg(

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from marketframe.operators import lstm_net
 from marketframe.functions.lstm import unit_coefficients
 from marketframe.operators.models import with_scaled_output
-from marketframe.operators.samples import one_step_samples
+from marketframe.operators.samples import dated_samples, one_step_samples
 from marketframe.operators.training import cross_validate, rank_candidates, tune_and_train
 from marketframe.plans import training
+from marketframe.plans.features import load_featured_bars
 from marketframe.schemas import FEATURED_BARS
 from tests.conftest import scale_dir
 
@@ -186,3 +187,27 @@ def test_held_out_errors_in_shares_follow_the_scaled_scores(spark):
     for r in rows:
         assert r["n_test"] > 0 and r["test_score"] <= 0
         assert (r["test_rmse"] == 0) == (r["test_score"] == 0)
+
+
+def test_dated_training_does_not_see_later_volumes(spark):
+    featured = load_featured_bars(spark, scale_dir("sf0.001"))
+    samples = dated_samples(featured)
+    ends = samples.where("split = 'train'").groupBy("symbol").agg(F.max("trade_date").alias("end"))
+    later = F.col("trade_date") > F.col("end")
+    changed = featured.join(ends, "symbol").withColumn(
+        "volume", F.when(later, F.col("volume") * 50).otherwise(F.col("volume"))).drop("end")
+    train = samples.where("split = 'train'")
+    assert train.count() > 0
+    assert train.exceptAll(dated_samples(changed).where("split = 'train'")).isEmpty()
+    assert samples.join(ends, "symbol").where(later & (F.col("split") == "train")).isEmpty()
+
+
+def test_training_without_future_data_as_a_job(spark):
+    rows = training.train_without_future_data(spark, scale_dir("sf0.001")).collect()
+    assert rows
+    for r in rows:
+        n = r["n_train"] + r["n_val"] + r["n_test"]
+        assert r["n_test"] == -(-n // 5) and r["n_val"] == -(-(n - r["n_test"]) // 4)
+        assert r["train_end"] < r["test_start"] and r["y_min"] <= r["y_max"]
+        assert np.isfinite([r["val_score"], r["test_score"]]).all()
+        assert r["val_score"] <= 0 and r["test_score"] <= 0
