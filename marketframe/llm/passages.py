@@ -172,6 +172,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
 def cleaned_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents without repeated passages; the kept words as a digest."""
-    words = F.array_join(F.filter(F.split("kept", "[ \\t-\\r]+"), lambda w: w != ""), " ")
+    # Most words are already parted by one space, so only other white space is rewritten.
+    words = F.trim(F.regexp_replace("kept", r"[ \t-\r]{2,}|[\t-\r]", " "))
     return remove_repeats(common.read(spark, base_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
