@@ -123,6 +123,16 @@ def predict_featured(featured: DataFrame, served: DataFrame) -> DataFrame:
         "symbol", "trade_date", "model_id", "predicted_scaled", "predicted_volume")
 
 
+def next_day_forecasts(featured: DataFrame, served: DataFrame) -> DataFrame:
+    """Per symbol with a served model, the volume expected after its latest featured bar."""
+    latest = featured.groupBy("symbol").agg(
+        F.max("trade_date").alias("feature_date"),
+        *[F.max_by(c, "trade_date").alias(c) for c in ("vol_moving_avg", "adj_close_rolling_med")])
+    return attach_predictions(latest, served).select(
+        "symbol", "feature_date", "model_id",
+        round_half_away(F.col("predicted_volume")).alias("predicted_volume"))
+
+
 def with_next_day(featured: DataFrame) -> DataFrame:
     """Featured bars with the date and volume of their symbol's next one; the last has none."""
     nxt = Window.partitionBy("symbol").orderBy("trade_date")

@@ -58,6 +58,14 @@ def split_sizes(n: Column) -> tuple[Column, Column, Column]:
     return n - n_test - n_val, n_val, n_test
 
 
+def split_of(rank: Column, n: Column) -> Column:
+    """The split of the sample at ``rank`` (from 1) of ``n`` in shuffled order."""
+    _, n_val, n_test = split_sizes(n)
+    return (F.when(rank <= n_test, F.lit("test"))
+            .when(rank <= n_test + n_val, F.lit("val"))
+            .otherwise(F.lit("train")))
+
+
 def shuffle_key(seed: int = SEED) -> Column:
     """Pseudo-random but fixed order of a symbol's rows."""
     return F.md5(F.concat_ws("|", F.lit(str(seed)), F.col("symbol"),
@@ -89,9 +97,7 @@ def one_step_samples(featured: DataFrame, folds: int = 3, seed: int = SEED) -> D
     n = F.count(F.lit(1)).over(series)
     ranked = samples.select("*", F.row_number().over(shuffled).alias("rank"), n.alias("n"))
     n_train, n_val, n_test = split_sizes(F.col("n"))
-    split = (F.when(F.col("rank") <= n_test, F.lit("test"))
-             .when(F.col("rank") <= n_test + n_val, F.lit("val"))
-             .otherwise(F.lit("train")))
+    split = split_of(F.col("rank"), F.col("n"))
     train_pos = F.col("rank") - n_test - n_val - 1
     fold = F.when(split == "train", _fold_of(train_pos, n_train, folds))
     return ranked.select(

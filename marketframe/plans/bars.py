@@ -14,6 +14,7 @@ from marketframe.operators.directory import (
 from marketframe.operators.rolling import row_index, slice_rows
 from marketframe.schemas import PROCESSED_BARS, PROCESSED_COLUMNS
 from marketframe.session import cut_lineage, new_work_dir
+from marketframe.sources.landed_csv import read_landed_csv
 from marketframe.sources.stages import read_stage, write_stage, write_table
 from marketframe.sources.tables import read_table
 
@@ -44,6 +45,18 @@ def ingest_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest_to_stage(spark, base_dir, new_work_dir(spark, "processed_bars"))
 
 
+def ingest_landing_folder(spark: SparkSession, base_dir: str, landing_dir: str,
+                          stage_dir: str) -> DataFrame:
+    """Processed bars from a folder of raw CSV files alone, written to ``stage_dir``.
+
+    Names come from the directory in ``base_dir``.  The files are read once.
+    """
+    lines = cut_lineage(read_landed_csv(spark, landing_dir))
+    write_stage(processed_bars(lines, clean_directory(read_table(spark, base_dir, "symbol_meta"))),
+                stage_dir)
+    return read_stage(spark, stage_dir, PROCESSED_BARS)
+
+
 def ingest_strict(lines: DataFrame, directory: DataFrame, stage_dir: str) -> DataFrame:
     """Write processed bars to ``stage_dir``, or fail before that if a symbol is not listed."""
     bars = cut_lineage(processed_bars(lines, directory))
