@@ -123,6 +123,17 @@ def predict_featured(featured: DataFrame, served: DataFrame) -> DataFrame:
         "symbol", "trade_date", "model_id", "predicted_scaled", "predicted_volume")
 
 
+def stale_symbols(bars: DataFrame, models: DataFrame) -> DataFrame:
+    """Symbols whose bars are newer than their served model, or that have none."""
+    last = bars.groupBy("symbol").agg(F.max("trade_date").alias("last_trade_date"))
+    served = served_models(models).select("symbol", F.col("trained_at").alias("model_trained_at"))
+    status = (F.when(F.col("model_trained_at").isNull(), F.lit("no_model"))
+              .when(F.col("last_trade_date") > F.to_date("model_trained_at"), F.lit("stale")))
+    return (join_models(last, served, "left")
+            .select("symbol", "last_trade_date", "model_trained_at", status.alias("status"))
+            .filter(F.col("status").isNotNull()))
+
+
 def next_day_forecasts(featured: DataFrame, served: DataFrame) -> DataFrame:
     """Per symbol with a served model, the volume expected after its latest featured bar."""
     latest = featured.groupBy("symbol").agg(

@@ -67,15 +67,7 @@ def cv_score_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stale_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Symbols whose bars are newer than their served model, or that have none."""
-    bars = load_processed_bars(spark, base_dir)
-    last = bars.groupBy("symbol").agg(F.max("trade_date").alias("last_trade_date"))
-    served = model_ops.served_models(_models(spark, base_dir)).select(
-        "symbol", F.col("trained_at").alias("model_trained_at"))
-    status = (F.when(F.col("model_trained_at").isNull(), F.lit("no_model"))
-              .when(F.col("last_trade_date") > F.to_date("model_trained_at"), F.lit("stale")))
-    return (model_ops.join_models(last, served, "left")
-            .select("symbol", "last_trade_date", "model_trained_at", status.alias("status"))
-            .filter(F.col("status").isNotNull()))
+    return model_ops.stale_symbols(load_processed_bars(spark, base_dir), _models(spark, base_dir))
 
 
 def symbol_coverage_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -84,11 +84,6 @@ PREDICT_REQUESTS = T.StructType([
     T.StructField("adj_close_rolling_med", T.StringType()),
 ])
 
-LANDED_FILES = T.StructType([
-    T.StructField("file_path", T.StringType()),
-    T.StructField("content", T.StringType()),
-])
-
 TABLES = {
     "bar_lines": BAR_LINES,
     "symbol_meta": SYMBOL_META,
@@ -96,7 +91,6 @@ TABLES = {
     "experiment_log": EXPERIMENT_LOG,
     "volume_models": VOLUME_MODELS,
     "predict_requests": PREDICT_REQUESTS,
-    "landed_files": LANDED_FILES,
 }
 
 # Processed bars: the nine columns of the ingest stage, in stage order.

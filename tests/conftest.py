@@ -2,6 +2,7 @@ import datetime
 import math
 import os
 import tempfile
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -9,8 +10,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-from marketframe.schemas import TABLES
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -40,10 +39,8 @@ def spark():
 def duck_for(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(base_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in Path(base_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

@@ -211,3 +211,17 @@ def test_training_without_future_data_as_a_job(spark):
         assert r["train_end"] < r["test_start"] and r["y_min"] <= r["y_max"]
         assert np.isfinite([r["val_score"], r["test_score"]]).all()
         assert r["val_score"] <= 0 and r["test_score"] <= 0
+
+
+def test_retraining_serves_new_models_and_a_rerun_trains_none(spark, tmp_path):
+    from marketframe.plans.models import stale_models
+    from marketframe.plans.training import RETRAINED_AT, retrain_into
+    base, models = scale_dir("sf0.001"), str(tmp_path / "models")
+    first = {r["symbol"]: r for r in retrain_into(spark, base, models, RETRAINED_AT).collect()}
+    stale = {r["symbol"] for r in stale_models(spark, base).collect()}
+    assert {s for s, r in first.items() if r["action"] != "kept"} == stale
+    done = {s for s, r in first.items() if r["action"] == "retrained"}
+    assert done and all(first[s]["test_score"] <= 0 for s in done)
+    again = {r["symbol"]: r for r in retrain_into(spark, base, models, RETRAINED_AT).collect()}
+    assert all(r["action"] != "retrained" for r in again.values())
+    assert all(again[s]["served_trained_at"] == RETRAINED_AT for s in done)

@@ -22,7 +22,7 @@ from marketframe.operators.rolling import (
     moving_average, rolling_median, rolling_median_approx)
 from marketframe.operators.samples import scaled_columns
 from marketframe.schemas import (
-    BAR_LINES, PREDICT_REQUESTS, PROCESSED_BARS, SYMBOL_META, VOLUME_MODELS)
+    BAR_LINES, FEATURED_BARS, PREDICT_REQUESTS, PROCESSED_BARS, SYMBOL_META, VOLUME_MODELS)
 from marketframe.sources.landed_csv import read_landed_csv
 from marketframe.sources.stages import read_stage, write_stage
 
@@ -262,6 +262,52 @@ def test_landed_csv_files_read_as_bar_lines(spark):
     assert numbers == [(1, "2026-06-01"), (2, "2026-06-02")]
 
 
+def _land(files):
+    """A landing folder with the given files; later ones get later time stamps."""
+    folder = tempfile.mkdtemp(prefix="landing-")
+    for name, text in files:
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write(text)
+    return folder
+
+
+def test_landed_lines_keep_odd_fields_and_skip_other_files(spark):
+    # Files made up for the test: CRLF, an empty line, missing values, a line cut off, an upload.
+    folder = _land([
+        ("landing/20260701/A+.csv", "h\r\n 2026-06-01,1,null,,NaN,1.5,100.0\r\n\r\nnull,2\r\n,3."),
+        ("landing/20260702/B.csv.part", "h\n2026-06-01,1,1,1,1,1,1\n"),
+        ("landing/20260702/C.csv", "h\n")])
+    got = [tuple(r) for r in read_landed_csv(spark, folder).orderBy("line_no").collect()]
+    path, day, none = "landing/20260701/A+.csv", dt.datetime(2026, 7, 1), None
+    assert got == [(path, 1, " 2026-06-01", 1.0, none, none, none, 1.5, 100.0, day),
+                   (path, 2, "null", 2.0, none, none, none, none, none, day),
+                   (path, 3, none, 3.0, none, none, none, none, none, day)]
+
+
+def test_an_older_delivery_copied_back_later_stays_old(spark):
+    line = "h\n2026-06-01,1,1,1,1,{},1\n"
+    folder = _land([("20260705/A.csv", line.format(5)), ("20260701/A.csv", line.format(1)),
+                    ("20260709/A.csv", "h\n")])
+    names = spark.createDataFrame([], "symbol string, security_name string")
+    bars = processed_bars(read_landed_csv(spark, folder), names).collect()
+    assert [r["adj_close"] for r in bars] == [5.0]
+
+
+def test_pooled_model_learns_a_plain_rule_from_train_rows(spark):
+    from marketframe.operators.pooled import fit_pooled, pooled_errors, pooled_samples
+    rows = [(s, "n", DAY + dt.timedelta(days=i), 1.0, 1.0, 1.0, 1.0, 1.0, 3 * i + 3, float(i),
+             float(i * i % 7)) for s in ("A", "B") for i in range(41)]
+    samples = pooled_samples(spark.createDataFrame(rows, FEATURED_BARS))
+    sizes = {(r["symbol"], r["split"]): r["count"]
+             for r in samples.groupBy("symbol", "split").count().collect()}
+    assert sizes == {(s, k): n for s in "AB" for k, n in [("train", 24), ("val", 8), ("test", 8)]}
+    # Volume is three times the previous day's average plus 6.
+    model = fit_pooled(samples.where("split = 'train'"))
+    for r in pooled_errors(samples.where("split = 'test'"), model, 60.0).collect():
+        assert r["n_test"] == 8 and r["rmse"] < 0.01 < r["baseline_rmse"]
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(spark, how):
     from marketframe.operators.joins import lookup_join
