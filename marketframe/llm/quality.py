@@ -2,7 +2,8 @@
 
 Each rule votes good or bad on a document or abstains.  How far a rule can be trusted is estimated
 from how it agrees with the others, by expectation-maximisation over all documents that pass the
-plain limits.  The posterior probability of good quality then decides, so that one failed rule alone rejects nothing.
+plain limits.  The posterior probability of good quality then decides, so one failed rule alone
+rejects nothing.
 """
 
 from __future__ import annotations

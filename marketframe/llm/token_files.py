@@ -92,7 +92,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, dictionary: by
                       end: int = END_ID) -> None:
     """Encode ``doc_id, text`` (NULL: empty), append ``end`` and write files to ``path``.
 
-    Ids are unique as :func:`common.unique_documents` makes them.  Spark's own writer commits the files, so a lost executor leaves no partial ones.
+    Ids are unique as :func:`common.unique_documents` makes them.  Spark's own writer commits the
+    files, so a lost executor leaves no partial ones.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(
