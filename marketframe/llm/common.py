@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -25,27 +28,52 @@ def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+_folder: ContextVar[str | None] = ContextVar("folder", default=None)
+"""The innermost :func:`scratch` folder."""
+
+
 @contextmanager
 def scratch(spark: SparkSession, name: str) -> Iterator[str]:
-    """A new folder in the session's shared work folder that is removed in the end."""
+    """A new folder in the session's shared work folder, for what is staged meanwhile.
+
+    It is removed in the end, so a result must be stored elsewhere or read before.
+    """
     folder = new_work_dir(spark, name)
+    outer = _folder.set(folder)
     try:
         yield folder
     finally:
+        _folder.reset(outer)
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def staged(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
-    """``df`` written to ``folder``, or a lasting one in the shared work folder, and read back.
+    """``df`` written to a new folder in the shared work folder, and read back.
 
-    Later steps then neither compute it again nor depend on the executors that made it.
+    Later steps then neither compute it again nor depend on the executors that made it.  It goes
+    with the folder of :func:`scratch` that is open, or lasts where none is.
     """
-    path = f"{folder}/{name}" if folder else new_work_dir(df.sparkSession, name)
+    folder = folder or _folder.get()
+    path = (f"{folder}/{name}-{uuid.uuid4().hex[:12]}" if folder
+            else new_work_dir(df.sparkSession, name))
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def result_only(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A job of (spark, ...) that stores its result and removes what it staged on the way."""
+    @wraps(job)
+    def run(spark: SparkSession, *args: object) -> DataFrame:
+        path = new_work_dir(spark, job.__name__)
+        with scratch(spark, f"{job.__name__}-steps"):
+            found = job(spark, *args)
+            found.write.parquet(path)
+        return spark.read.schema(found.schema).parquet(path)
+
+    return run
+
+
 def unique_documents(docs: DataFrame) -> DataFrame:
     """``doc_id`` (as long) and ``text`` with each id once, for operators that follow documents.
 
