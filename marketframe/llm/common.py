@@ -32,6 +32,12 @@ _folder: ContextVar[str | None] = ContextVar("folder", default=None)
 """The innermost :func:`scratch` folder."""
 
 
+def new_path(spark: SparkSession, name: str) -> str:
+    """A new path in the open :func:`scratch` folder, or a lasting one where none is open."""
+    folder = _folder.get()
+    return f"{folder}/{name}-{uuid.uuid4().hex[:12]}" if folder else new_work_dir(spark, name)
+
+
 @contextmanager
 def scratch(spark: SparkSession, name: str) -> Iterator[str]:
     """A new folder in the session's shared work folder, for what is staged meanwhile.
@@ -48,26 +54,24 @@ def scratch(spark: SparkSession, name: str) -> Iterator[str]:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def staged(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
-    """``df`` written to a new folder in the shared work folder, and read back.
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a :func:`new_path` and read back.
 
-    Later steps then neither compute it again nor depend on the executors that made it.  It goes
-    with the folder of :func:`scratch` that is open, or lasts where none is.
+    Later steps then neither compute it again nor depend on the executors that made it.
     """
-    folder = folder or _folder.get()
-    path = (f"{folder}/{name}-{uuid.uuid4().hex[:12]}" if folder
-            else new_work_dir(df.sparkSession, name))
+    path = new_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def result_only(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """A job of (spark, ...) that stores its result and removes what it staged on the way."""
-    @wraps(job)
-    def run(spark: SparkSession, *args: object) -> DataFrame:
-        path = new_work_dir(spark, job.__name__)
-        with scratch(spark, f"{job.__name__}-steps"):
-            found = job(spark, *args)
+def result_only(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function store the table it returns and remove all that it staged on the way."""
+    @wraps(function)
+    def run(*args: object, **options: object) -> DataFrame:
+        spark = SparkSession.active()
+        path = new_path(spark, function.__name__)
+        with scratch(spark, f"{function.__name__}-steps"):
+            found = function(*args, **options)
             found.write.parquet(path)
         return spark.read.schema(found.schema).parquet(path)
 

@@ -57,6 +57,7 @@ def _windows(docs: DataFrame) -> DataFrame:
     return common.map_texts(docs, compute, "doc_id long, at int, x long, y int")
 
 
+@common.result_only
 def recurring_windows(docs: DataFrame) -> DataFrame:
     """``doc_id, repeats``: where a document repeats windows that start earlier.
 
@@ -64,26 +65,23 @@ def recurring_windows(docs: DataFrame) -> DataFrame:
     ``first_doc`` (where the window occurs first), ``shift`` (its place there minus the place here)
     and ``places``.
     """
-    with common.scratch(docs.sparkSession, "windows") as folder:
-        anchors = common.staged(_anchors(docs), "anchors", folder)
-        twice = common.staged(anchors.groupBy("anchor").count().where("count > 1")
-                              .select("anchor"), "recurring-anchors", folder)
-        known = anchors.join(twice, "anchor", "left_semi").groupBy("doc_id").agg(
-            F.collect_set("anchor").alias("anchors"))
-        windows = common.staged(_windows(docs.join(known, "doc_id")), "windows", folder)
-        first = common.staged(
-            windows.groupBy("x", "y").agg(F.min(F.struct("doc_id", "at")).alias("first"),
-                                          F.count("*").alias("n")).where("n > 1")
-            .select("x", "y", F.col("first.doc_id").alias("first_doc"),
-                    F.col("first.at").alias("first_at")), "first", folder)
-        later = (F.col("doc_id") != F.col("first_doc")) | (F.col("at") != F.col("first_at"))
-        return common.staged(
-            windows.join(first, ["x", "y"]).where(later)
+    anchors = common.staged(_anchors(docs), "anchors")
+    twice = common.staged(anchors.groupBy("anchor").count().where("count > 1")
+                          .select("anchor"), "recurring-anchors")
+    known = anchors.join(twice, "anchor", "left_semi").groupBy("doc_id").agg(
+        F.collect_set("anchor").alias("anchors"))
+    windows = common.staged(_windows(docs.join(known, "doc_id")), "windows")
+    first = common.staged(
+        windows.groupBy("x", "y").agg(F.min(F.struct("doc_id", "at")).alias("first"),
+                                      F.count("*").alias("n")).where("n > 1")
+        .select("x", "y", F.col("first.doc_id").alias("first_doc"),
+                F.col("first.at").alias("first_at")), "first")
+    later = (F.col("doc_id") != F.col("first_doc")) | (F.col("at") != F.col("first_at"))
+    return (windows.join(first, ["x", "y"]).where(later)
             .groupBy("doc_id", "first_doc", (F.col("first_at") - F.col("at")).alias("shift"))
             .agg(F.collect_list("at").alias("places"))
             .groupBy("doc_id").agg(
-                F.collect_list(F.struct("first_doc", "shift", "places")).alias("repeats")),
-            "repeats")
+                F.collect_list(F.struct("first_doc", "shift", "places")).alias("repeats")))
 
 
 def find_repeats(docs: list[int], texts: list[list[bytes]], repeats: list) -> list[np.ndarray]:

@@ -2,7 +2,8 @@
 
 A file holds documents in ascending id order.  Each document's ids are one zstandard frame,
 compressed with a dictionary that all files share, so that short documents compress well and can
-still be read alone.  Layout, all numbers little-endian:
+still be read alone.  A folder holds the files in ``files`` and the dictionary in ``dictionary``, a
+Parquet table of one value.  Layout of a file, all numbers little-endian:
 
     8 bytes   magic ``TOKFILE1``
     32 bytes  SHA-256 of the dictionary
@@ -17,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +41,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, end: int = END_ID) -> byte
     """A zstandard dictionary of serialized ids; empty where there is too little text for one."""
     chosen = (docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
               .limit(TRAINING_DOCUMENTS))
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("text").coalesce(1)
+    sample = docs.join(F.broadcast(chosen), "doc_id").select("text").repartition(1)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         samples = [ids + end.to_bytes(4, "little") for batch in batches
@@ -88,13 +90,16 @@ def read_document(content: bytes, dictionary: bytes, doc_id: int) -> np.ndarray:
     return np.frombuffer(frame, "<u4")
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, path: str, dictionary: bytes,
-                      end: int = END_ID) -> None:
-    """Encode ``doc_id, text`` (NULL: empty), append ``end`` and write files to ``path``.
+def write_token_files(docs: DataFrame, tokenizer: str, path: str, end: int = END_ID) -> None:
+    """Encode ``doc_id, text`` (NULL: empty), append ``end`` and write all to the folder ``path``.
 
     Ids are unique as :func:`common.unique_documents` makes them.  Spark's own writer commits the
     files, so a lost executor leaves no partial ones.
     """
+    dictionary = train_dictionary(docs, tokenizer, end)
+    docs.sparkSession.createDataFrame([(dictionary,)], "dictionary binary").coalesce(1).write.parquet(
+        f"{path}/dictionary")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(
             dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
@@ -117,14 +122,40 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, dictionary: by
     (common.unique_documents(docs).repartitionByRange(parts, "doc_id")
      .sortWithinPartitions("doc_id").mapInArrow(write, "file binary")
      .select(F.col("file").cast("string"))
-     .write.option("maxRecordsPerFile", 1).text(path))
+     .write.option("maxRecordsPerFile", 1).text(f"{path}/files"))
+
+
+def open_token_files(spark: SparkSession, path: str) -> tuple[DataFrame, bytes]:
+    """``path, content`` of the files in a folder, and their dictionary."""
+    dictionary = spark.read.parquet(f"{path}/dictionary").first()["dictionary"]
+    files = spark.read.format("binaryFile").load(f"{path}/files").where("length > 0")
+    return files.select("path", "content"), bytes(dictionary)
+
+
+def load_document(spark: SparkSession, path: str, doc_id: int) -> np.ndarray:
+    """The ids of one document in a folder of token files; KeyError if there is none."""
+    files, dictionary = open_token_files(spark, path)
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch["content"].to_pylist():
+                with suppress(KeyError):
+                    ids = read_document(content, dictionary, doc_id).tobytes()
+                    yield pa.RecordBatch.from_pydict({"ids": pa.array([ids], pa.binary())})
+
+    found = files.mapInArrow(find, "ids binary").first()
+    if not found:
+        raise KeyError(doc_id)
+    return np.frombuffer(found["ids"], "<u4")
 
-def scan_token_files(spark: SparkSession, path: str, dictionary: bytes) -> DataFrame:
+
+def scan_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document of all files: ``doc_id, start, n_tokens, ids_crc32``.
 
     ``start`` counts the ids of all documents before it.
     """
+    files, dictionary = open_token_files(spark, path)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = decompressor(dictionary)
         for batch in batches:
@@ -139,11 +170,8 @@ def scan_token_files(spark: SparkSession, path: str, dictionary: bytes) -> DataF
                     "before": np.cumsum(index[:, 2]) - index[:, 2],
                     "n_tokens": index[:, 2].copy(), "ids_crc32": pa.array(crc, pa.int64())})
 
-    rows = common.staged(
-        spark.read.format("binaryFile").load(path).where("length > 0")
-        .select("path", "content").mapInArrow(
-            scan, "file string, doc_id long, before long, n_tokens long, ids_crc32 long"),
-        "token-rows")
+    rows = common.staged(files.mapInArrow(
+        scan, "file string, doc_id long, before long, n_tokens long, ids_crc32 long"), "token-rows")
     files = rows.groupBy("file").agg(F.min("doc_id").alias("first"),
                                      F.sum("n_tokens").alias("total"))
     order = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
@@ -152,9 +180,9 @@ def scan_token_files(spark: SparkSession, path: str, dictionary: bytes) -> DataF
         "doc_id", (F.col("at") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
 
 
+@common.result_only
 def tokenized_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents written as token files, and what the files hold of each."""
-    docs, tokenizer = common.read(spark, base_dir, "documents"), tokens.default_tokenizer()
-    path, dictionary = new_work_dir(spark, "token-files"), train_dictionary(docs, tokenizer)
-    write_token_files(docs, tokenizer, path, dictionary)
-    return scan_token_files(spark, path, dictionary)
+    path = new_work_dir(spark, "token-files")
+    write_token_files(common.read(spark, base_dir, "documents"), tokens.default_tokenizer(), path)
+    return scan_token_files(spark, path)

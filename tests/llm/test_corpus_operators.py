@@ -13,35 +13,6 @@ from marketframe.llm import (
     archives, common, contamination, near_duplicates, packing, passages, quality, sharding,
     token_files, tokens, toxicity, url_filter)
 
-SCHEMA = "doc_id long, text string, key string, n_rows long, row long"
-
-
-def made_up_texts():
-    """Invented prose with copies, near copies, shared passages, and empty or missing texts."""
-    rng = random.Random(3)
-    words = ["".join(rng.choices("abcdeéßnrst", k=rng.randint(2, 7))) for _ in range(600)]
-
-    def prose(n):
-        return " ".join(rng.choices(words, k=n))
-
-    shared = prose(40)
-    texts = [prose(rng.randint(1, 200)) for _ in range(40)]
-    texts += [f"{prose(30)}\n{shared}\n{prose(30)}." for _ in range(8)]
-    texts += [texts[3], texts[3], texts[45] + " end", prose(5000), shared + " " + shared]
-    return [*texts, None, "", " \n\t ", "One", "ONE", "a\x00b c"]
-
-
-@pytest.fixture(scope="module")
-def docs(spark):
-    rows = [(i * 3 + 1, t, "clash", None, 7) for i, t in enumerate(made_up_texts())]
-    return spark.createDataFrame(rows, SCHEMA).repartition(3)
-
-
-@pytest.fixture(scope="module")
-def texts(docs):
-    return {r["doc_id"]: r["text"] or "" for r in docs.collect()}
-
-
 @pytest.fixture(scope="module")
 def ids(texts):
     from tokenizers import Tokenizer
@@ -71,20 +42,19 @@ def test_packed_pieces_rebuild_every_document(docs, ids):
 
 def test_token_files_round_trip_and_single_access(spark, docs, ids, tmp_path):
     tokenizer, path = tokens.default_tokenizer(), str(tmp_path / "files")
-    dictionary = token_files.train_dictionary(docs, tokenizer)
-    token_files.write_token_files(docs, tokenizer, path, dictionary)
+    token_files.write_token_files(docs, tokenizer, path)
     start = 0
-    found = token_files.scan_token_files(spark, path, dictionary).orderBy("doc_id").collect()
+    found = token_files.scan_token_files(spark, path).orderBy("doc_id").collect()
     assert [r["doc_id"] for r in found] == sorted(ids)
     for row in found:
         want = [*ids[row["doc_id"]], 1]
         assert tuple(row)[1:] == (start, len(want), zlib.crc32(as_bytes(want)))
         start += len(want)
-    content = next(p for p in (tmp_path / "files").glob("part-*") if p.stat().st_size).read_bytes()
-    doc = int(token_files.read_index(content, dictionary)[-1, 0])
-    assert token_files.read_document(content, dictionary, doc).tolist() == [*ids[doc], 1]
+    for doc in (min(ids), max(ids)):
+        assert token_files.load_document(spark, path, doc).tolist() == [*ids[doc], 1]
     with pytest.raises(KeyError):
-        token_files.read_document(content, dictionary, -5)
+        token_files.load_document(spark, path, -5)
+    content = token_files.open_token_files(spark, path)[0].first()["content"]
     with pytest.raises(ValueError):
         token_files.read_index(content, b"another dictionary")
 
@@ -268,6 +238,6 @@ def test_empty_tables_give_empty_results(spark, docs, tmp_path):
                sharding.shard_documents(none), quality.judge(none), toxicity.score(none, model),
                near_duplicates.group_documents(none), passages.remove_repeats(none),
                contamination.find_benchmark_text(none, items), url_filter.judge_urls(pages)]
-    token_files.write_token_files(none, tokens.default_tokenizer(), str(tmp_path / "f"), b"")
-    results.append(token_files.scan_token_files(spark, str(tmp_path / "f"), b""))
+    token_files.write_token_files(none, tokens.default_tokenizer(), str(tmp_path / "f"))
+    results.append(token_files.scan_token_files(spark, str(tmp_path / "f")))
     assert [r.count() for r in results] == [0] * len(results)
