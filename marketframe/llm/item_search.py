@@ -55,8 +55,8 @@ class Items:
 
         def count(text: bytes) -> tuple[int, Counter]:
             plain = text.translate(LETTERS)
-            return len(plain.split()), Counter(map(itemgetter(1), automaton.iter(
-                f" {plain.decode('latin-1')} ")))
+            found = automaton.iter(f" {plain.decode('latin-1')} ") if self.number else ()
+            return len(plain.split()), Counter(map(itemgetter(1), found))
 
         return count
 
