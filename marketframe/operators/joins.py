@@ -38,9 +38,9 @@ def hot_keys(fact: DataFrame, key: str, partitions: int) -> DataFrame:
     """Keys of ``fact`` with more rows than half a partition, and their salt counts.
 
     Counts are combined map-side; at most ``2 * partitions`` keys can pass
-    the threshold, so the result is small by construction.
+    the threshold, so the result is small by construction.  NULL is no key.
     """
-    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).first()[0] or 0
     target = max(total / max(partitions, 1), 1.0)
     rows = counts.filter(F.col("n") > target / 2).collect()
@@ -56,18 +56,21 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
 
     The salt of a fact row is a hash of the row, so a retried task sees the
     same salts.  Every salt of a hot key meets a copy of that key's
-    dimension rows, so the result equals the plain join.
+    dimension rows, so the result equals the plain join.  Rows without a key
+    match nothing and are spread over all salts.
     """
     spark = fact.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot = F.broadcast(hot_keys(fact, key, partitions))
     salted_fact = (fact.join(hot, key, "left")
-                   .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-                       F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.col("_salts"))))
+                   .withColumn("_salts", F.when(F.col(key).isNull(), F.lit(partitions))
+                               .otherwise(F.coalesce("_salts", F.lit(1))))
+                   .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]),
+                                               F.col("_salts")))
                    .drop("_salts"))
     salted_dim = (dim.join(hot, key, "left")
                   .withColumn("_salt", F.explode(F.sequence(
-                      F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+                      F.lit(0).cast("long"), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
                   .drop("_salts"))
     return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
 

@@ -7,11 +7,12 @@ Retries are identical rows and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.numbers import parse_plain_decimal, round_half_away
-from marketframe.operators.joins import lookup_join
+from marketframe.operators.joins import (
+    DEFAULT_BROADCAST_ROWS, fits_broadcast, lookup_join)
 from marketframe.operators.models import (
     MODEL_BROADCAST_ROWS, SERVING_COLUMNS, join_models, predicted_volume, with_scaled_output)
 
@@ -73,51 +74,41 @@ def predict_volume(requests: DataFrame, served: DataFrame) -> DataFrame:
     return score_requests(requests, served).select(RESULT_COLUMNS)
 
 
-def models_by_instant(valid: DataFrame) -> DataFrame:
-    """One valid model per symbol and ``trained_at``: that with the largest model_id."""
-    return (valid.groupBy("symbol", "trained_at")
-            .agg(F.max_by(F.struct(*SERVING_COLUMNS), F.col("model_id")).alias("m"))
-            .select("m.*"))
+def model_timelines(valid: DataFrame) -> DataFrame:
+    """Per symbol its models by the time they were saved, as arrays to search in.
+
+    ``saved`` lists ``trained_at, model_id`` in order; ``strides`` are the powers of two below its
+    size, largest first.
+    """
+    saved = F.array_sort(F.collect_list(F.struct("trained_at", "model_id")))
+    highest = F.floor(F.log2(F.size("saved"))).cast("int")
+    return valid.groupBy("symbol").agg(saved.alias("saved")).withColumn(
+        "strides", F.transform(F.sequence(highest, F.lit(0), F.lit(-1)),
+                               lambda k: F.pow(F.lit(2), k).cast("int")))
 
 
-def model_intervals(valid: DataFrame) -> DataFrame:
-    """``symbol, trained_at, valid_to``: from each save until the next one of the symbol."""
-    order = Window.partitionBy("symbol").orderBy("trained_at")
-    return (valid.select("symbol", "trained_at").distinct()
-            .withColumn("valid_to", F.lead("trained_at").over(order)))
+def model_in_force(at: F.Column) -> F.Column:
+    """``model_id`` of the last model in ``saved`` that was saved by ``at``; NULL if none was.
+
+    A binary search: each stride is taken if the model it leads to was saved by then.
+    """
+    n_before = F.aggregate("strides", F.lit(0), lambda n, stride: F.when(
+        F.get("saved", n + stride - 1)["trained_at"] <= at, n + stride).otherwise(n))
+    return F.get("saved", n_before - 1)["model_id"]
 
 
 def predict_volume_asof(requests: DataFrame, valid: DataFrame) -> DataFrame:
     """Score each request with the model in force when it was sent.
 
-    An as-of join without pairing every request with every model: each model
-    interval is split into the days it covers (only days that requests span),
-    the requests join their (symbol, day) on equality, and a range condition
-    picks the one interval holding ``sent_at``.  The intervals carry no weights;
-    these are attached once the model is known.
+    Requests meet the saving times of their symbol's models, not the models, so any time costs a
+    short search.  The weights are attached once the model is known.
     """
-    parsed = parse_requests(distinct_requests(requests)).withColumn(
-        "sent_day", F.to_date("sent_at"))
-    # Retries share their request's send time, so the raw rows give the same
-    # day range without the deduplication shuffle.
-    sent_days = requests.select(F.to_date("sent_at").alias("d"))
-    bounds = sent_days.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
-    intervals = model_intervals(valid)
-    if bounds["lo"] is None:
-        days = intervals.withColumn("model_day", F.lit(None).cast("date")).limit(0)
-    else:
-        lo, hi = F.lit(bounds["lo"]), F.lit(bounds["hi"])
-        first = F.greatest(F.to_date("trained_at"), lo)
-        last = F.least(F.coalesce(F.to_date("valid_to"), hi), hi)
-        days = (intervals.filter(first <= last)
-                .withColumn("model_day", F.explode(F.sequence(first, last))))
-    days = days.withColumnRenamed("symbol", "model_symbol")
-    cond = ((parsed["symbol"] == days["model_symbol"])
-            & (parsed["sent_day"] == days["model_day"])
-            & (days["trained_at"] <= parsed["sent_at"])
-            & (days["valid_to"].isNull() | (parsed["sent_at"] < days["valid_to"])))
-    timed = parsed.join(days, cond, "left").drop("model_symbol", "model_day", "valid_to")
-    joined = lookup_join(timed, models_by_instant(valid), ["symbol", "trained_at"], "left",
+    few_models = fits_broadcast(valid.select("symbol"))
+    timed = lookup_join(parse_requests(distinct_requests(requests)), model_timelines(valid),
+                        "symbol", max_broadcast_rows=DEFAULT_BROADCAST_ROWS if few_models else 0)
+    timed = timed.withColumn("model_id", model_in_force(F.col("sent_at")))
+    joined = lookup_join(timed.drop("saved", "strides"),
+                         valid.select(SERVING_COLUMNS).drop("symbol", "trained_at"), "model_id",
                          max_broadcast_rows=MODEL_BROADCAST_ROWS)
     return (_finish(joined)
             .select("request_id", "symbol", F.col("served_model_id").alias("model_id"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.symbols import symbol_from_path
 from marketframe.operators import bar_lines as lines_ops
+from marketframe.operators import unusual_days
 from marketframe.operators.bars import processed_bars, trading_day_gaps
 from marketframe.operators.directory import (
     UnknownSymbolsError, clean_directory, listed_without_bars, name_changes, require_known_symbols,
@@ -137,6 +138,11 @@ def bar_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
     return lines_ops.restatements(read_table(spark, base_dir, "bar_lines"))
 
 
+def unusual_volume_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a symbol traded far more than in the year before."""
+    return unusual_days.unusual_volume_days(load_processed_bars(spark, base_dir))
+
+
 def bar_row_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each symbol's bars numbered from 1 in date order."""
     bars = load_processed_bars(spark, base_dir)
@@ -341,3 +347,19 @@ SELECT s.symbol, s.first_date, s.last_date,
        s.n_weekend_bars
 FROM spans s
 """
+
+UNUSUAL_DAYS_SQL = PROCESSED_BARS_CTES + """
+, pasts AS (
+    SELECT symbol, trade_date, volume, list(volume) OVER (
+        PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING) AS past
+    FROM processed WHERE volume IS NOT NULL
+), medians AS (
+    SELECT *, list_aggregate(past, 'quantile_cont', 0.5) AS median_volume
+    FROM pasts WHERE len(past) >= 30
+), measured AS (
+    SELECT *, list_aggregate(list_transform(past, lambda v: abs(v - median_volume)),
+                             'quantile_cont', 0.5) AS mad_volume
+    FROM medians
+)
+SELECT symbol, trade_date, volume, len(past) AS n_history, median_volume, mad_volume
+FROM measured WHERE volume > median_volume + 10 * mad_volume"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketframe.operators import models as model_ops
 from marketframe.operators.features import add_features
+from marketframe.operators.sequence_models import predict_sequences, recent_days
 from marketframe.plans.bars import load_processed_bars
 from marketframe.plans.features import load_featured_bars
 from marketframe.schemas import FEATURED_COLUMNS
@@ -35,6 +36,14 @@ def lstm_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_ops.predict_featured(featured, model_ops.served_models(_models(spark, base_dir)))
 
 
+def predict_from_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Served model applied to the last three featured days instead of one."""
+    models = _models(spark, base_dir)
+    served = model_ops.served_models(models).select("model_id")
+    return predict_sequences(recent_days(load_featured_bars(spark, base_dir)),
+                             models.join(served, "model_id", "left_semi"))
+
+
 def backtest_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each featured bar's prediction against the next featured day's volume."""
     featured = load_featured_bars(spark, base_dir)

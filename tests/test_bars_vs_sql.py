@@ -21,6 +21,7 @@ CASES = [
     ("restatements", bars.bar_restatements, bars.RESTATEMENTS_SQL, ["symbol", "trade_date"]),
     ("row_index", bars.bar_row_index, bars.ROW_INDEX_SQL, ["symbol", "trade_date"]),
     ("slice", bars.slice_bars, bars.SLICE_BARS_SQL, ["symbol", "trade_date"]),
+    ("unusual_days", bars.unusual_volume_days, bars.UNUSUAL_DAYS_SQL, ["symbol", "trade_date"]),
     ("gaps", bars.bar_trading_day_gaps, bars.TRADING_DAY_GAPS_SQL, ["symbol"]),
     ("features", features.build_features, features.FEATURED_BARS_SQL, ["symbol", "trade_date"]),
     ("features_partial", features.build_features_partial, features.PARTIAL_FEATURES_SQL,

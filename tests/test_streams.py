@@ -60,7 +60,7 @@ def test_bar_stream_over_batches_keeps_newest_delivery_and_survives_restart(spar
 
     def run():
         lines = table_stream(spark, folder, "bar_lines", max_files_per_trigger=1)
-        bar_stream.start_bar_ingest(lines, directory, f"{root}/stage", f"{root}/landed",
+        bar_stream.start_bar_ingest(lines, directory, f"{root}/stage",
                                     f"{root}/checkpoint").awaitTermination()
 
     run()

@@ -394,11 +394,11 @@ def test_asof_scoring_uses_the_model_in_force_at_send_time(spark):
     models = spark.createDataFrame([_model(5, "AAA", t0), _model(9, "AAA", t0),
                                     _model(7, "AAA", t1)], VOLUME_MODELS)
     at = [dt.datetime(2026, 7, 1, 11), t0, dt.datetime(2026, 7, 2, 23), t1,
-          dt.datetime(2026, 7, 20)]
-    # Requests made up for the test, sent around two model saves.
+          dt.datetime(2026, 7, 20), dt.datetime(1970, 1, 1), dt.datetime(9999, 12, 31)]
+    # Requests made up for the test, sent around two model saves and by wrong clocks.
     reqs = spark.createDataFrame([(i, ts, ts, "AAA", "0.5", "0.5") for i, ts in enumerate(at)],
                                  PREDICT_REQUESTS)
     got = {r["request_id"]: (r["model_id"], r["error"])
            for r in predict_volume_asof(reqs, valid_models(models)).collect()}
     assert got == {0: (None, "no_model"), 1: (9, None), 2: (9, None), 3: (7, None),
-                   4: (7, None)}
+                   4: (7, None), 5: (None, "no_model"), 6: (7, None)}
