@@ -7,6 +7,8 @@ Retries are identical rows and count once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,13 +63,13 @@ def score_requests(requests: DataFrame, served: DataFrame) -> DataFrame:
     return score_parsed(parse_requests(distinct_requests(requests)), served)
 
 
-def score_parsed(parsed: DataFrame, served: DataFrame) -> DataFrame:
-    """Score already parsed, distinct requests (batch or streaming)."""
+def score_parsed(parsed: DataFrame, served: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Score already parsed, distinct requests (batch or streaming); ``keep`` names more columns."""
     joined = join_models(parsed, served.select(SERVING_COLUMNS), "left")
     return (_finish(joined)
             .select("request_id", "symbol", F.col("served_model_id").alias("model_id"),
                     F.col("predicted").alias("predicted_volume"), "error",
-                    "v0", "v1", "x_min", "x_max", "sent_at"))
+                    "v0", "v1", "x_min", "x_max", "sent_at", *keep))
 
 
 def predict_volume(requests: DataFrame, served: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 Retries are identical rows that may arrive in a later batch.  Each batch therefore leaves out the
 requests that other batches have stored.  Copies of a request share ``received_at``, so only what is
-stored for the batch's own arrival dates is looked at, however late the batch is.  A batch that is
-replayed after a stop replaces its own rows.
+stored for the batch's own arrival dates is looked at, however late the batch is: these are the outer
+folders, so no batch lists what others hold.  A batch that is replayed after a stop replaces its own
+rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +23,12 @@ from marketframe.session import cut_lineage, new_work_dir
 from marketframe.sources.tables import read_table
 from marketframe.streaming.sources import table_stream, table_stream_path
 
-STORED = [T.StructField("batch_id", T.LongType()), T.StructField("arrival_date", T.DateType())]
+STORED = [T.StructField("arrival_date", T.DateType()), T.StructField("batch_id", T.LongType())]
 """Partition columns of what a request stream stores."""
 
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+"""Spark's folder name for rows without a date."""
+
 RESULTS = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("symbol", T.StringType()),
     T.StructField("model_id", T.LongType()), T.StructField("predicted_volume", T.LongType()),
@@ -45,30 +51,41 @@ def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def new_requests(batch: DataFrame, batch_id: int, stored: DataFrame) -> DataFrame:
-    """Each request of a batch once, without those that other batches stored."""
+def _stored_on(spark: SparkSession, path: str, dates: list[dt.date]) -> DataFrame:
+    """``request_id, batch_id`` of what a stream has stored for the given arrival dates."""
+    folders = [spark._jvm.org.apache.hadoop.fs.Path(f"{path}/arrival_date={d or NO_DATE}")
+               for d in dates]
+    held = [f.toString() for f in folders
+            if f.getFileSystem(spark._jsc.hadoopConfiguration()).exists(f)]
+    schema = "request_id long, batch_id long"
+    if not held:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*held)
+
+
+def new_requests(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Each request of a batch once, without those that other batches stored in ``path``."""
     batch = (batch.dropDuplicates(["request_id"])
              .withColumns({"batch_id": F.lit(batch_id).cast("long"),
                            "arrival_date": F.to_date("received_at")}))
     dates = [r[0] for r in batch.select("arrival_date").distinct().collect()]
-    held = stored.where((F.col("batch_id") != batch_id) & F.col("arrival_date").isin(dates))
+    held = _stored_on(batch.sparkSession, path, dates).where(F.col("batch_id") != batch_id)
     return batch.join(held.select("request_id"), "request_id", "left_anti")
 
 
 def _store(rows: DataFrame, path: str) -> None:
-    """Write a batch's rows; replaying the batch replaces them."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id", "arrival_date").parquet(path))
+    """Write a batch's rows, few files a date; replaying the batch replaces them."""
+    (rows.hint("rebalance", "arrival_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("arrival_date", "batch_id").parquet(path))
 
 
 def start_scoring(requests: DataFrame, served: DataFrame, output: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Score each request once and append results to the Parquet table ``output``."""
     def score(batch: DataFrame, batch_id: int) -> None:
-        stored = _stored(batch.sparkSession, output, RESULTS)
-        fresh = cut_lineage(new_requests(batch, batch_id, stored))
-        scored = score_parsed(parse_requests(fresh), served).select(RESULT_COLUMNS)
-        _store(scored.join(fresh.select("request_id", "batch_id", "arrival_date"), "request_id"),
+        fresh = cut_lineage(new_requests(batch, batch_id, output))
+        own = [f.name for f in STORED]
+        _store(score_parsed(parse_requests(fresh), served, own).select(*RESULT_COLUMNS, *own),
                output)
 
     writer = requests.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
@@ -103,8 +120,7 @@ def start_hourly_counts(requests: DataFrame, output: str, checkpoint: str,
     :func:`read_hourly_counts` and :func:`read_late_requests` read the two tables.
     """
     def store(batch: DataFrame, batch_id: int) -> None:
-        stored = _stored(batch.sparkSession, f"{output}/requests", COUNTED)
-        fresh = cut_lineage(new_requests(batch, batch_id, stored)
+        fresh = cut_lineage(new_requests(batch, batch_id, f"{output}/requests")
                             .withColumn("late", F.coalesce(is_late(late_after), F.lit(False)))
                             .select(*COUNTED.fieldNames(), "batch_id", "arrival_date"))
         hour = F.date_trunc("hour", "sent_at").alias("window_start")

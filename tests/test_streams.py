@@ -263,12 +263,12 @@ def test_replayed_batch_replaces_its_rows(spark):
     path = tempfile.mkdtemp(prefix="replay-") + "/out"
     schema = batch.schema
     for _ in range(2):
-        fresh = request_stream.new_requests(batch, 5, request_stream._stored(spark, path, schema))
+        fresh = request_stream.new_requests(batch, 5, path)
         assert fresh.count() == 2
         request_stream._store(fresh, path)
     stored = request_stream._stored(spark, path, schema)
     assert stored.count() == 2
-    assert request_stream.new_requests(batch, 6, stored).count() == 0
+    assert request_stream.new_requests(batch, 6, path).count() == 0
 
 
 def test_features_catch_up_after_a_stop_between_merge_and_refresh(spark):
