@@ -1,4 +1,4 @@
-"""Sharding of documents so that bytes, words and rows are balanced together.
+"""Sharding of documents so that bytes, tokens and rows are balanced together.
 
 Vector bin packing: documents with equal texts form a group, and each group goes to the shard where
 the dot product of its demands with what the shard has left is highest.
@@ -8,17 +8,18 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketframe.llm import common
+from marketframe.llm import common, tokens
 
 SHARDS = 16
 LARGE_PARTS = 64
 """A group is large when it needs over 1/LARGE_PARTS of a shard, so their number is bounded."""
 GROUPS_PER_PACKER = 20_000
 ROWS_PER_COUNTER = 100_000
-DEMANDS = ["size", "words", "n_rows"]
+DEMANDS = ["size", "tokens", "n_rows"]
 
 
 def place(demands: np.ndarray, room: np.ndarray) -> np.ndarray:
@@ -39,7 +40,7 @@ def _place_large(rows: DataFrame, large: DataFrame, total: np.ndarray,
     """
     parts = (rows.join(F.broadcast(large), "key")
              .groupBy("key", F.expr("int(pmod(xxhash64(doc_id), parts))").alias("part"))
-             .agg(F.sum("size").alias("size"), F.sum("words").alias("words"),
+             .agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"),
                   F.count("*").alias("n_rows")).orderBy("key", "part").toPandas())
     room = np.full((shards, len(DEMANDS)), 1 / shards)
     parts["shard"] = place(parts[DEMANDS].to_numpy(float) / total, room)
@@ -64,22 +65,33 @@ def _place_small(small: DataFrame, total: np.ndarray, room: np.ndarray) -> DataF
             .groupBy("packer").applyInPandas(pack, "key long, shard int"))
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Put ``doc_id, text`` into shards of near-equal bytes, words and rows.
+def measure(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``doc_id, size, text_crc32, key`` (equal for equal texts) and ``tokens`` of each document."""
+    text = F.coalesce("text", F.lit(""))
+    columns = ["doc_id", "size", "text_crc32", "key"]
+
+    def count(batch: pa.RecordBatch) -> dict:
+        ids = tokens.encoder(tokenizer).encode(common.utf8(batch))
+        return {c: batch[c] for c in columns} | {
+            "tokens": pa.array([len(x) // 4 for x in ids], pa.int64())}
+
+    return common.map_texts(docs.select(
+        F.col("doc_id").cast("long"), (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("key"), "text"), count,
+        ", ".join(f"{c} long" for c in [*columns, "tokens"]))
+
+
+def shard_documents(docs: DataFrame, tokenizer: str, shards: int = SHARDS) -> DataFrame:
+    """Put ``doc_id, text`` into shards of near-equal bytes, tokens and rows.
 
     Returns ``doc_id, size`` (UTF-8 bytes plus 1; NULL counts as empty), ``text_crc32``, ``law``
     (always ``bytes``: sizes are near equal), ``shard`` from 0, ``slot`` (gapless place in the
     shard) and ``grown_shard`` (NULL: another number of shards means a new packing).  Equal texts
     share a shard unless they fill over half of one.  Repeated ids and other columns don't matter.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = common.staged(docs.select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("words"),
-        F.xxhash64(text).alias("key")), "document-sizes")
+    rows = common.staged(measure(docs, tokenizer), "document-sizes")
     groups = common.staged(rows.groupBy("key").agg(
-        F.sum("size").alias("size"), F.sum("words").alias("words"),
+        F.sum("size").alias("size"), F.sum("tokens").alias("tokens"),
         F.count("*").alias("n_rows")), "text-groups")
     total = np.array([x or 1 for x in groups.agg(*map(F.sum, DEMANDS)).first()], float)
     share = F.greatest(*(F.col(c) / float(t) for c, t in zip(DEMANDS, total, strict=True)))
@@ -110,6 +122,7 @@ def number_slots(rows: DataFrame, n_rows: int) -> DataFrame:
         "slot", F.col("before") + F.col("own") - 1)
 
 
+@common.result_only
 def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents dealt to 16 shards."""
-    return shard_documents(common.read(spark, base_dir, "documents"))
+    return shard_documents(common.read(spark, base_dir, "documents"), tokens.default_tokenizer())

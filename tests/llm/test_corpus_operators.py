@@ -60,7 +60,7 @@ def test_token_files_round_trip_and_single_access(spark, docs, ids, tmp_path):
 
 
 def test_shards_are_balanced_gapless_and_keep_copies_together(docs, texts):
-    found = sharding.shard_documents(docs, shards=4).toPandas()
+    found = sharding.shard_documents(docs, tokens.default_tokenizer(), shards=4).toPandas()
     assert sorted(found["doc_id"]) == sorted(texts)
     for _, part in found.groupby("shard"):
         assert sorted(part["slot"]) == list(range(len(part)))
@@ -70,10 +70,29 @@ def test_shards_are_balanced_gapless_and_keep_copies_together(docs, texts):
         assert by_id.at[doc, "text_crc32"] == zlib.crc32(text.encode())
 
 
+def test_shards_balance_bytes_tokens_and_rows(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(3000):  # some texts take many tokens for their bytes, others few
+        words = rng.choices(["the", "and", "document"] if i % 3 else ["\u4e2d", "#", "q7"],
+                            k=rng.randint(1, 120))
+        rows.append((i, " ".join(words)))
+    rows += [(3000 + i, rows[i % 40][1]) for i in range(400)]  # copies
+    tokenizer = tokens.default_tokenizer()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sharding.shard_documents(docs, tokenizer, shards=8).toPandas().set_index("doc_id")
+    count = tokens.encoder(tokenizer).encode
+    found["tokens"] = [len(count([dict(rows)[i].encode()])[0]) // 4 for i in found.index]
+    found["text"] = [dict(rows)[i] for i in found.index]
+    parts = found.groupby("shard").agg({"size": "sum", "tokens": "sum", "slot": "count"})
+    assert len(parts) == 8 and (parts.max() < 1.03 * parts.min()).all()
+    assert (found.groupby("text")["shard"].nunique() == 1).all()
+
+
 def test_a_group_with_half_of_all_rows_is_split(spark):
     rows = spark.range(4000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'copy', uuid()) AS text")
     rows = common.staged(rows, "half-copies")
-    sizes = sharding.shard_documents(rows).groupBy("shard").sum("size").toPandas()["sum(size)"]
+    sizes = sharding.shard_documents(rows, tokens.default_tokenizer()).groupBy("shard").sum("size").toPandas()["sum(size)"]
     assert len(sizes) == 16 and sizes.max() < 1.1 * sizes.min()
 
 
@@ -235,7 +254,7 @@ def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     model = toxicity.fit(none, none.selectExpr("doc_id", "0 AS toxic"))
     pages = spark.createDataFrame([], "page_id long, url string")
     results = [packing.pack_documents(none, tokens.default_tokenizer()),
-               sharding.shard_documents(none), quality.judge(none), toxicity.score(none, model),
+               sharding.shard_documents(none, tokens.default_tokenizer()), quality.judge(none), toxicity.score(none, model),
                near_duplicates.group_documents(none), passages.remove_repeats(none),
                contamination.find_benchmark_text(none, items), url_filter.judge_urls(pages)]
     token_files.write_token_files(none, tokens.default_tokenizer(), str(tmp_path / "f"))
