@@ -125,6 +125,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame) -> DataFrame:
                     .alias("contaminated")))
 
 
+@common.result_only
 def checked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark text in all documents; the items' ids as a digest."""
     found = find_benchmark_text(common.read(spark, base_dir, "documents"),

@@ -201,6 +201,7 @@ def group_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS,
         "doc_id", "fingerprint", "component_id")
 
 
+@common.result_only
 def grouped_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of all documents."""
     return group_documents(common.read(spark, base_dir, "documents")).withColumn(

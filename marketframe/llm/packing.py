@@ -50,8 +50,12 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS
         "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
 
 
-def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sequence number and offset of each piece, longest pieces first."""
+def place(lengths: np.ndarray, capacity: int,
+          squares: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence number and offset of each piece, longest pieces first.
+
+    Without ``squares`` each piece takes the smallest gap that it fits.
+    """
     sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     counts = np.zeros(capacity + 1, np.int64)  # open sequences per gap; full ones are closed
     open_at: list[list[int]] = [[] for _ in range(capacity + 1)]
@@ -66,6 +70,8 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
             if gaps[0] == 0:
                 change[0] = 1 - 2 * counts[size]
             j = int(change.argmin())
+            if not squares:
+                j, best = 0, change[0]
             if change[j] <= best:
                 gap = int(gaps[j]) + size
         if gap < capacity:
@@ -80,6 +86,18 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return sequence, offset
 
 
+def place_tightly(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`place`, and again for what lies in partly filled sequences if that saves any."""
+    sequence, offset = place(lengths, capacity)
+    again = np.flatnonzero(np.bincount(sequence, lengths)[sequence] < capacity)
+    if len(again):
+        fewer, at = place(lengths[again], capacity, squares=False)
+        old = np.unique(sequence[again])
+        if fewer.max() + 1 < len(old):
+            sequence[again], offset[again] = old[fewer], at
+    return sequence, offset
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give pieces of 1 to ``capacity`` tokens a ``sequence_id`` and an ``offset``.
 
@@ -91,7 +109,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
     def pack(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("row")
-        sequence, offset = place(part["length"].to_numpy(), capacity)
+        sequence, offset = place_tightly(part["length"].to_numpy(), capacity)
         return part[["row"]].assign(sequence_id=part["packer"] * (1 << 32) + sequence,
                                     offset=offset)
 
@@ -119,6 +137,7 @@ def sequences(packed: DataFrame) -> DataFrame:
         F.aggregate(parts, F.lit(b""), lambda ids, part: F.concat(ids, part["ids"])).alias("ids"))
 
 
+@common.result_only
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
     return pack_documents(common.read(spark, base_dir, "documents"), tokens.default_tokenizer())

@@ -168,6 +168,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                             "doc_id long, n_words long, n_removed long, kept string")
 
 
+@common.result_only
 def cleaned_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents without repeated passages; the kept words as a digest."""
     # Most words are already parted by one space, so only other white space is rewritten.

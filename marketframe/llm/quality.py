@@ -127,6 +127,7 @@ def judge(docs: DataFrame) -> DataFrame:
                     (~failed & (F.col("quality") >= KEEP_AT)).alias("kept")))
 
 
+@common.result_only
 def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and verdict for all documents."""
     return judge(common.read(spark, base_dir, "documents")).select(

@@ -150,6 +150,7 @@ def score(docs: DataFrame, model: np.ndarray) -> DataFrame:
                             "doc_id long, score double")
 
 
+@common.result_only
 def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of all documents, by a model that saw labels of two thirds of the ids only."""
     docs = common.read(spark, base_dir, "documents").select("doc_id", "text")

@@ -119,6 +119,7 @@ def judge_urls(pages: DataFrame, key: str = "page_id",
                          F.coalesce("verdict", learned).alias("verdict"))
 
 
+@common.result_only
 def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Host, path, rule and verdict of all pages."""
     return judge_urls(common.read(spark, base_dir, "pages"))

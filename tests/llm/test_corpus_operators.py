@@ -96,6 +96,26 @@ def test_a_group_with_half_of_all_rows_is_split(spark):
     assert len(sizes) == 16 and sizes.max() < 1.1 * sizes.min()
 
 
+def plain_counts(text):
+    """Words, their characters, symbols, repeated lines and words in repeated three-word windows."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines, windows = text.split("\n"), [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+    repeats = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)} \
+        if len(words) < 1000 or len(set(windows)) < len(windows) else set()
+    again = sum(bool(re.search(r"[^\x20\x09-\x0D]", x)) and x in lines[:i]
+                for i, x in enumerate(lines))
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), again,
+            len(repeats))
+
+
+def test_quality_counts_of_odd_texts():
+    rng = random.Random(6)
+    for _ in range(300):
+        text = "".join(rng.choices(["a", "b", "\u00e9", " ", " ", "\n", "\t", "#", "&", "\x0b", "\x85"],
+                                   k=rng.randint(0, 80)))
+        assert quality.count_text(text.encode())[:5] == plain_counts(text)
+
+
 def test_quality_counts_and_votes(docs, texts):
     assert quality.count_text(b"a b c a b c d\nx # y\nx # y\n\n")[:5] == (13, 13, 2, 1, 12)
     found = {r["doc_id"]: r for r in quality.judge(docs).collect()}
@@ -103,6 +123,7 @@ def test_quality_counts_and_votes(docs, texts):
     for doc, text in texts.items():
         assert found[doc]["n_words"] == len(re.findall(r"[^\x20\x09-\x0D]+", text))
         assert found[doc]["base_failed"] or found[doc]["kept"]
+        assert tuple(found[doc][c] for c in quality.COUNTS[:5]) == plain_counts(text)
     patterns = np.array([[1, 1, 1], [-1, -1, 1], [0, 1, 1]])
     good = quality.estimate(patterns, np.array([900.0, 80.0, 20.0]))
     assert good[0] > 0.9 and good[1] < 0.1 and good[2] > 0.5
@@ -122,6 +143,19 @@ def test_repeated_passages_stay_where_they_are_first(docs, texts):
         assert found[doc]["kept"].split() == kept or "\x00" in texts[doc]
 
 
+def test_fingerprints_of_whole_texts(texts):
+    import xxhash
+
+    for text in texts.values():
+        words = "".join(c.lower() if c.isascii() else c for c in text).encode().split()
+        n = min(3, len(words))
+        hashes = [xxhash.xxh64_intdigest(b" ".join(words[i:i + n]), 42)
+                  for i in range(len(words) - n + 1)] if words else []
+        want = sum(1 << bit for bit in range(64)
+                   if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert near_duplicates.fingerprint(text.encode()) == want
+
+
 def test_fingerprints_within_three_bits_are_linked(docs, texts):
     found = {r["doc_id"]: r for r in near_duplicates.group_documents(docs).collect()}
     order = sorted(found)
@@ -195,6 +229,41 @@ def test_toxic_words_are_found_in_unseen_spellings():
     assert np.mean(np.array(scores[40:80]) >= 0.7) < 0.1 and scores[80] == 0
 
 
+def test_toxicity_job_learns_from_two_thirds_of_the_ids(spark, tmp_path, monkeypatch):
+    texts = ["plain words here", "vile words here", None, ""] * 30  # made up; "vile" is labelled toxic
+    rows = list(enumerate(texts))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int("vile" in (t or ""))) for i, t in rows], "doc_id long, toxic int"
+                          ).write.parquet(str(tmp_path / "labels.parquet"))
+    used, fit = [], toxicity.fit
+
+    def noted(docs, labels):
+        used.extend(r["doc_id"] for r in labels.collect())
+        return fit(docs, labels)
+    monkeypatch.setattr(toxicity, "fit", noted)
+    held = {i: zlib.crc32(str(i).encode()) % 3 == 1 for i, _ in rows}
+    found = toxicity.scored_documents(spark, str(tmp_path)).collect()
+    assert sorted(used) == [i for i in held if not held[i]]
+    assert {r["doc_id"]: r["held_out"] for r in found} == held
+    for r in found:
+        assert r["predicted"] == int(r["score"] >= 0.7) == int("vile" in (texts[r["doc_id"]] or ""))
+
+
+def test_trees_judge_urls_without_a_rule(spark):
+    urls = [f"http://s{i}.com/a/page" for i in range(60)]
+    urls += [f"http://x{i}.net/es/{i * 7919}{i * 104729}?q={i}&r=1&s=2" for i in range(60)]
+    known = len(urls)
+    urls += [f"http://t{i}.org/b/page" for i in range(9)]
+    urls += [f"http://y{i}.org/es/{i * 7919}1{i * 104729}?q={i}&r=1&s=2" for i in range(1, 10)]
+    pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)],
+                                  "page_id long, url string, verdict string")
+    found = {r["page_id"]: r for r in url_filter.judge_urls(pages).collect()}
+    verdicts = [found[i]["verdict"] for i in range(known, len(urls))]
+    assert verdicts == ["allow"] * 9 + ["block"] * 9
+    assert all(found[i]["rule"] is None for i in range(known, len(urls)))
+
+
 def test_rules_decide_urls_before_trees(spark):
     urls = [None, "", "no-scheme", "http://Shop.COM/x?y=1", "http://shop.com", "http://notcom/en/",
             "https://a.example.com/en/1", "https://www.example.com/en/1", "http://b.net/es/?a=b#c",
@@ -245,7 +314,7 @@ def test_rows_without_or_with_repeated_ids(spark):
     kept = sorted(tuple(r) for r in common.unique_documents(docs).collect())
     assert kept == [(5, "a a"), (6, None)]
     assert packing.pack_documents(docs, tokens.default_tokenizer()).count() == 5
-    assert sharding.shard_documents(docs).count() == quality.judge(docs).count() == 5
+    assert sharding.shard_documents(docs, tokens.default_tokenizer()).count() == quality.judge(docs).count() == 5
 
 
 def test_empty_tables_give_empty_results(spark, docs, tmp_path):
