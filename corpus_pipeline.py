@@ -61,6 +61,6 @@ STAGES = [
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """All stages over the ``documents`` table of a dataset folder."""
     docs = common.read(spark, base_dir, "documents")
-    for name, stage in STAGES:
-        docs = common.staged(stage(spark, docs, base_dir), name)
+    for _, stage in STAGES:
+        docs = common.result_only(stage)(spark, docs, base_dir)
     return docs
