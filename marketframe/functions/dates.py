@@ -22,11 +22,6 @@ def parse_trade_date(text: Column) -> Column:
     return F.try_to_date(strip_blank(text), TRADE_DATE_FORMAT)
 
 
-def format_run_time(ts: Column) -> Column:
-    """Run time text as the tuning log stores it, ``yyyyMMdd_HH:mm``."""
-    return F.date_format(ts, "yyyyMMdd_HH:mm")
-
-
 def parse_run_time(text: Column) -> Column:
-    """Inverse of :func:`format_run_time`; NULL when unreadable."""
+    """The time of a ``yyyyMMdd_HH:mm`` text; NULL when unreadable."""
     return F.try_to_timestamp(text, F.lit("yyyyMMdd_HH:mm"))

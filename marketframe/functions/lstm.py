@@ -65,21 +65,3 @@ def one_step_from_units(a0: Column, a1: Column, units: Column, dense_bias: Colum
         return acc + gate_o * F.tanh(gate_i * cell) * w["d"]
 
     return F.aggregate(units, F.lit(0.0), add_unit) + dense_bias
-
-
-def one_step_output(a0: Column, a1: Column, kernel: Column, bias: Column,
-                    dense_kernel: Column, dense_bias: Column,
-                    num_units: Column) -> Column:
-    """Scaled model output for one step of two scaled inputs ``a0, a1``."""
-    u = num_units.cast("int")
-
-    def z(j: Column) -> Column:
-        return (a0 * F.get(kernel, j) + a1 * F.get(kernel, u * 4 + j)
-                + F.get(bias, j))
-
-    def add_unit(acc: Column, m: Column) -> Column:
-        h = _sigmoid(z(u * 3 + m)) * F.tanh(_sigmoid(z(m)) * F.tanh(z(u * 2 + m)))
-        return acc + h * F.get(dense_kernel, m)
-
-    hidden = F.aggregate(F.sequence(F.lit(0), u - 1), F.lit(0.0), add_unit)
-    return hidden + dense_bias

@@ -15,16 +15,6 @@ def symbol_from_path(path: Column) -> Column:
     return F.regexp_replace(name, r"\.csv$", "")
 
 
-def symbol_from_file_name(name: Column) -> Column:
-    """Symbol of a file name read through ``_metadata.file_name``.
-
-    Spark reports file names percent-encoded (``X#.csv`` as ``X%23.csv``), so
-    '+' is protected before decoding and the last extension is stripped.
-    """
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, r"\.[^.]*$", "")
-
-
 def normalize_directory_symbol(symbol: Column) -> Column:
     """Directory form to file form: every '$' becomes '-', then every '.V' goes.
 

@@ -14,6 +14,7 @@ from marketframe.operators.training import cross_validate, rank_candidates, tune
 from marketframe.plans import training
 from marketframe.plans.features import load_featured_bars
 from marketframe.schemas import FEATURED_BARS
+from marketframe.sources.tables import read_table
 from tests.conftest import scale_dir
 
 CANDIDATE = {"candidate_id": 0, "num_units": 4, "dropout": 0.2, "batch_size": 16,
@@ -225,3 +226,19 @@ def test_retraining_serves_new_models_and_a_rerun_trains_none(spark, tmp_path):
     again = {r["symbol"]: r for r in retrain_into(spark, base, models, RETRAINED_AT).collect()}
     assert all(r["action"] != "retrained" for r in again.values())
     assert all(again[s]["served_trained_at"] == RETRAINED_AT for s in done)
+    assert all(r["action"] in ("kept", "too_short") for r in again.values())
+
+
+def test_retraining_runs_share_one_log(spark, tmp_path):
+    from marketframe.plans.training import RETRAINED_AT, retrain_into
+    from marketframe.schemas import EXPERIMENT_LOG, VOLUME_MODELS
+    base, store = scale_dir("sf0.001"), str(tmp_path / "store")
+    top = read_table(spark, base, "experiment_log").agg({"run_seq": "max"}).first()[0]
+    for _ in range(2):
+        retrain_into(spark, base, store, RETRAINED_AT).count()
+        # Without its models the next run trains all again.
+        kept = spark.read.schema(VOLUME_MODELS).parquet(f"{store}/models").limit(0)
+        kept.write.mode("overwrite").parquet(f"{store}/models")
+    runs = sorted(r["run_seq"] for r in
+                  spark.read.schema(EXPERIMENT_LOG).parquet(f"{store}/experiment_log").collect())
+    assert len(runs) > 1 and runs == list(range(top + 1, top + 1 + len(runs)))
