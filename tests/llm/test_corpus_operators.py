@@ -314,7 +314,8 @@ def test_rows_without_or_with_repeated_ids(spark):
     kept = sorted(tuple(r) for r in common.unique_documents(docs).collect())
     assert kept == [(5, "a a"), (6, None)]
     assert packing.pack_documents(docs, tokens.default_tokenizer()).count() == 5
-    assert sharding.shard_documents(docs, tokens.default_tokenizer()).count() == quality.judge(docs).count() == 5
+    assert sharding.shard_documents(docs, tokens.default_tokenizer()).count() == 5
+    assert quality.judge(docs).count() == 5
 
 
 def test_empty_tables_give_empty_results(spark, docs, tmp_path):
