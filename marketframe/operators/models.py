@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from marketframe.functions.lstm import (
     one_step_from_units, scale, unit_coefficients, unscale)
 from marketframe.functions.numbers import is_finite, round_half_away
+from marketframe.operators.features import WINDOW, add_features
 from marketframe.operators.joins import lookup_join
+from marketframe.operators.rolling import trailing_frame
+from marketframe.schemas import FEATURED_COLUMNS
 
 # A served model is about 13u doubles (u = units) once the recurrent weights,
 # which one step never uses, are dropped: 3.3 KB at 32 units.  Up to this many
@@ -144,6 +147,39 @@ def next_day_forecasts(featured: DataFrame, served: DataFrame) -> DataFrame:
         round_half_away(F.col("predicted_volume")).alias("predicted_volume"))
 
 
+def forecast_ahead(bars: DataFrame, served: DataFrame, steps: int = 5,
+                   n: int = WINDOW) -> DataFrame:
+    """Per symbol with a served model, the volumes of the next ``steps`` trading days.
+
+    The first forecast follows the latest bar with complete features.  Each one then counts as
+    traded, so the next day's mean and median are taken over it and the ``n - 1`` volumes before.
+    """
+    latest = (add_features(bars, n)
+              .withColumn("history", F.collect_list("volume").over(trailing_frame(n)))
+              .na.drop("any", subset=FEATURED_COLUMNS)
+              .groupBy("symbol").agg(F.max("trade_date").alias("feature_date"),
+                                     F.max_by("history", "trade_date").alias("history")))
+    df = join_models(latest, served.select(SERVING_COLUMNS)).withColumn(
+        "history", F.col("history").cast("array<double>"))
+    for step in range(1, steps + 1):
+        frame = F.slice("history", step, n)
+        ordered = F.array_sort(frame)
+        df = df.withColumns({
+            "average": F.aggregate(frame, F.lit(0.0), lambda total, v: total + v) / n,
+            "median": (F.get(ordered, F.lit((n - 1) // 2)) + F.get(ordered, F.lit(n // 2))) / 2})
+        df = with_scaled_output(df, F.col("average"), F.col("median"), "scaled")
+        df = df.withColumn("volume", predicted_volume(F.col("scaled"))).withColumns({
+            "history": F.concat("history", F.array("volume")),
+            f"day_{step}": F.struct(F.lit(step).cast("bigint").alias("step"),
+                                    F.col("average").alias("vol_moving_avg"),
+                                    F.col("median").alias("adj_close_rolling_med"),
+                                    F.col("volume").alias("predicted_volume"))})
+    days = F.explode(F.array(*[f"day_{step}" for step in range(1, steps + 1)]))
+    return df.select("symbol", "feature_date", "model_id", days.alias("d")).select(
+        "symbol", "d.step", "feature_date", "model_id", "d.vol_moving_avg",
+        "d.adj_close_rolling_med", "d.predicted_volume")
+
+
 def with_next_day(featured: DataFrame) -> DataFrame:
     """Featured bars with the date and volume of their symbol's next one; the last has none."""
     nxt = Window.partitionBy("symbol").orderBy("trade_date")

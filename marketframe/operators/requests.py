@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.numbers import parse_plain_decimal, round_half_away
@@ -114,7 +114,35 @@ def predict_volume_asof(requests: DataFrame, valid: DataFrame) -> DataFrame:
                          max_broadcast_rows=MODEL_BROADCAST_ROWS)
     return (_finish(joined)
             .select("request_id", "symbol", F.col("served_model_id").alias("model_id"),
-                    F.col("predicted").alias("predicted_volume"), "error"))
+                    F.col("predicted").alias("predicted_volume"), "error", "sent_at"))
+
+
+def served_accuracy(answers: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per symbol and day, how far the served volumes were from the one traded.
+
+    An answer forecasts the first bar after the day it was asked for.  Answers are reduced to their
+    number, mean and variance per day before they meet the bars, so a busy symbol costs the later
+    steps no more than its days.  Answers without a later bar, or whose bar has no volume, are left
+    out.
+    """
+    predicted = F.col("predicted_volume").cast("double")
+    asked = answers.where("error IS NULL").groupBy(
+        "symbol", F.to_date("sent_at").alias("day")).agg(
+        F.count("*").alias("n_answers"), F.count(predicted).alias("n"),
+        F.avg(predicted).alias("mean"), F.var_pop(predicted).alias("variance"))
+    traded = bars.select("symbol", F.col("trade_date").alias("day"),
+                         F.struct("trade_date", "volume").alias("bar"))
+    # From the latest day back, the last bar seen is the next one; a day's own bar comes after it.
+    backwards = (Window.partitionBy("symbol").orderBy(F.desc("day"), F.col("bar").isNotNull())
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    matched = (asked.unionByName(traded, allowMissingColumns=True)
+               .withColumn("bar", F.last("bar", ignorenulls=True).over(backwards))
+               .where("n_answers IS NOT NULL AND bar.volume IS NOT NULL"))
+    error = F.col("mean") - F.col("bar.volume")
+    return matched.groupBy("symbol", F.col("bar.trade_date").alias("target_date")).agg(
+        F.sum("n_answers").alias("n_requests"), F.first("bar.volume").alias("actual_volume"),
+        (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mean_predicted"),
+        F.sqrt(F.sum(F.col("n") * (F.col("variance") + error * error)) / F.sum("n")).alias("rmse"))
 
 
 def error_summary(results: DataFrame) -> DataFrame:

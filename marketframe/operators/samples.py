@@ -11,6 +11,8 @@ retries.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,6 +116,32 @@ def dated_samples(featured: DataFrame, folds: int = 3) -> DataFrame:
     The earliest samples are 'train', the next 'val' and the latest 'test'.  Scaler ranges span the
     featured rows up to the last train date, and later values may lie outside them.
     """
+    n_train, n_val, _ = split_sizes(F.col("n"))
+    seen = F.col("rank") <= n_train
+    split = (F.when(seen, "train").when(F.col("rank") <= n_train + n_val, "val")
+             .otherwise("test"))
+    return _samples_in_order(featured, seen, split, folds)
+
+
+def samples_around(featured: DataFrame, folds: int, start: dt.date, end: dt.date) -> DataFrame:
+    """As :func:`dated_samples`, but split at a date.
+
+    Samples before ``start`` are 'train', those from then until before ``end`` 'test'.  Symbols
+    without a test sample are left out.
+    """
+    seen = F.col("trade_date") < F.lit(start)
+    split = F.when(seen, "train").otherwise("test")
+    samples = _samples_in_order(featured.where(F.col("trade_date") < F.lit(end)), seen, split, folds)
+    return (samples.withColumn("n_test", F.count_if(F.col("split") == "test").over(_whole_series()))
+            .where("n_test > 0").drop("n_test"))
+
+
+def _samples_in_order(featured: DataFrame, seen: Column, split: Column, folds: int) -> DataFrame:
+    """Samples scaled by the featured rows that are ``seen``, which are a symbol's earliest.
+
+    ``seen`` and ``split`` may use ``trade_date``, the sample's ``rank`` by date (from 1; 0 is the
+    first featured row, which is no sample) and the number ``n`` of samples.
+    """
     by_date = Window.partitionBy("symbol").orderBy("trade_date")
     values = {c: F.col(c).cast("double") for c in SCALED_COLUMNS}
     rows = featured.select(
@@ -122,8 +150,6 @@ def dated_samples(featured: DataFrame, folds: int = 3) -> DataFrame:
         F.lag(values["adj_close_rolling_med"]).over(by_date).alias("v1"),
         (F.row_number().over(by_date) - 1).alias("rank"),
         (F.count(F.lit(1)).over(_whole_series()) - 1).alias("n"))
-    n_train, n_val, _ = split_sizes(F.col("n"))
-    seen = F.col("rank") <= n_train
     rows = rows.select("*", *[
         bound(F.when(seen, F.col(c))).over(_whole_series()).alias(f"{c}_{b}")
         for c in SCALED_COLUMNS for b, bound in (("min", F.min), ("max", F.max))])
@@ -131,8 +157,7 @@ def dated_samples(featured: DataFrame, folds: int = 3) -> DataFrame:
     def scaled(value: str, column: str) -> Column:
         return scale(F.col(value), F.col(f"{column}_min"), F.col(f"{column}_max"))
 
-    split = (F.when(seen, "train").when(F.col("rank") <= n_train + n_val, "val")
-             .otherwise("test"))
+    n_train = F.count_if(seen).over(_whole_series())
     return rows.filter("rank > 0").select(
         "symbol", "trade_date",
         F.array(F.array(scaled("v0", "vol_moving_avg"),

@@ -44,6 +44,12 @@ def predict_from_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
                              models.join(served, "model_id", "left_semi"))
 
 
+def forecast_next_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each symbol's volume on its next five trading days, each forecast feeding the next one."""
+    return model_ops.forecast_ahead(load_processed_bars(spark, base_dir),
+                                    model_ops.served_models(_models(spark, base_dir)))
+
+
 def backtest_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each featured bar's prediction against the next featured day's volume."""
     featured = load_featured_bars(spark, base_dir)
@@ -277,3 +283,23 @@ FROM processed p GROUP BY p.symbol"""
 
 STALE_MODELS_SQL = _stale_sql()
 COVERAGE_SQL = _coverage_sql()
+
+_HISTORY_INPUTS = "(SELECT *, list_avg(h) AS v0, list_median(h) AS v1 FROM steps)"
+
+NEXT_DAYS_SQL = _featured_with_models().replace("WITH", "WITH RECURSIVE", 1) + f"""
+, latest AS (
+    SELECT symbol, max(trade_date) AS feature_date FROM featured GROUP BY symbol
+), steps AS (
+    SELECT symbol, feature_date, 1 AS step,
+           list(CAST(volume AS DOUBLE) ORDER BY trade_date)[-30:] AS h
+    FROM latest JOIN processed USING (symbol) WHERE trade_date <= feature_date
+    GROUP BY symbol, feature_date
+    UNION ALL
+    SELECT s.symbol, feature_date, step + 1,
+           list_append(h[2:], {unscale_sql(one_step_sql('s.v0', 's.v1'))})
+    FROM {_HISTORY_INPUTS} s JOIN served m ON m.symbol = s.symbol WHERE step < 5
+)
+SELECT s.symbol, step, feature_date, m.model_id, v0 AS vol_moving_avg,
+       v1 AS adj_close_rolling_med,
+       {unscale_sql(one_step_sql('s.v0', 's.v1'))} AS predicted_volume
+FROM {_HISTORY_INPUTS} s JOIN served m ON m.symbol = s.symbol"""

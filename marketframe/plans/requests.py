@@ -21,13 +21,25 @@ def predict_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return _scored(spark, base_dir).select(request_ops.RESULT_COLUMNS)
 
 
-def predict_volume_asof(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct request scored with the model in force when it was sent."""
+def _answers(spark: SparkSession, base_dir: str) -> DataFrame:
     requests = read_table(spark, base_dir, "predict_requests")
     valid = valid_models(read_table(spark, base_dir, "volume_models"))
     return request_ops.predict_volume_asof(requests, valid)
 
 
+def predict_volume_asof(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct request scored with the model in force when it was sent."""
+    return _answers(spark, base_dir).select(request_ops.RESULT_COLUMNS)
+
+
+def served_forecast_accuracy(spark: SparkSession, base_dir: str, bars: DataFrame) -> DataFrame:
+    """What the service answered against the volumes in ``bars``, which were traded afterwards.
+
+    Shows per symbol and day which live models have gone bad.
+    """
+    return request_ops.served_accuracy(_answers(spark, base_dir), bars)
+
+
 def request_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Request counts per symbol text and outcome."""
     return request_ops.error_summary(predict_volume(spark, base_dir))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators import samples as sample_ops
+from marketframe.operators.samples import one_step_samples
 from marketframe.plans.features import load_featured_bars
 from marketframe.session import new_work_dir
 from marketframe.schemas import TRAINING_SAMPLES
@@ -16,19 +19,18 @@ SAMPLE_COLUMNS = ["symbol", "trade_date", "x", "y", "split", "fold"]
 
 
 def samples_to_stage(featured: DataFrame, stage_dir: str, folds: int = 3,
-                     by_date: bool = False) -> DataFrame:
+                     make_samples: Callable[[DataFrame, int], DataFrame] = one_step_samples
+                     ) -> DataFrame:
     """Write samples (partitioned by symbol) with their scaler ranges beside them.
 
     Returns the stored samples, scaler range columns included.
 
     ``stage_dir/samples`` holds the samples and ``stage_dir/scalers`` one row
-    per (symbol, column) with the range the samples were scaled with.  With
-    ``by_date`` neither split nor scaling of train rows sees later rows.
+    per (symbol, column) with the range the samples were scaled with.
+    ``make_samples`` decides how rows are split and scaled.
     """
     spark = featured.sparkSession
-    make = sample_ops.dated_samples if by_date else sample_ops.one_step_samples
-    samples = make(featured, folds)
-    write_stage(samples, f"{stage_dir}/samples")
+    write_stage(make_samples(featured, folds), f"{stage_dir}/samples")
     stored = read_stage(spark, f"{stage_dir}/samples", TRAINING_SAMPLES)
     ranges = stored.groupBy("symbol").agg(
         *[F.first(f"{c}_{b}").alias(f"{c}_{b}")

@@ -9,6 +9,7 @@ CASES = [
     ("validate", models.validate_model_artifacts, models.VALIDATE_MODELS_SQL, ["model_id"]),
     ("latest", models.latest_model_per_symbol, models.LATEST_MODEL_SQL, ["symbol"]),
     ("lstm_predict", models.lstm_predict, models.LSTM_PREDICT_SQL, ["symbol", "trade_date"]),
+    ("next_days", models.forecast_next_days, models.NEXT_DAYS_SQL, ["symbol", "step"]),
     ("backtest", models.backtest_predictions, models.BACKTEST_SQL, ["symbol", "trade_date"]),
     ("prediction_error", models.prediction_error_by_symbol, models.PREDICTION_ERROR_SQL,
      ["symbol"]),

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from marketframe.operators import lstm_net
 from marketframe.functions.lstm import unit_coefficients
 from marketframe.operators.models import with_scaled_output
-from marketframe.operators.samples import dated_samples, one_step_samples
+from marketframe.operators.samples import dated_samples, one_step_samples, samples_around
 from marketframe.operators.training import cross_validate, rank_candidates, tune_and_train
 from marketframe.plans import training
 from marketframe.plans.features import load_featured_bars
 from marketframe.schemas import FEATURED_BARS
 from marketframe.sources.tables import read_table
-from tests.conftest import scale_dir
+from tests.conftest import assert_same_rows, duck_for, scale_dir
 
 CANDIDATE = {"candidate_id": 0, "num_units": 4, "dropout": 0.2, "batch_size": 16,
              "epochs": 5, "learning_rate": 0.01}
@@ -242,3 +242,31 @@ def test_retraining_runs_share_one_log(spark, tmp_path):
     runs = sorted(r["run_seq"] for r in
                   spark.read.schema(EXPERIMENT_LOG).parquet(f"{store}/experiment_log").collect())
     assert len(runs) > 1 and runs == list(range(top + 1, top + 1 + len(runs)))
+
+
+def test_months_are_forecast_from_the_time_before_them(spark, tmp_path):
+    base, store = scale_dir("sf0.001"), str(tmp_path)
+    months = [dt.date(2026, month, 1) for month in range(1, 7)]
+    found = training.replay_retraining(spark, base, store, months).cache()
+    expected = duck_for(base).execute(training.REPLAYED_MONTHS_SQL).fetchdf()
+    assert len(expected)
+    assert_same_rows(found.drop("model_rmse"), expected, ["symbol", "month"])
+    assert all(np.isfinite(r["model_rmse"]) for r in found.collect())
+    log, models = (spark.read.parquet(f"{store}/{name}") for name in ("experiment_log", "models"))
+    assert log.count() == models.count() == len(expected)
+    every = log.select("run_seq").union(read_table(spark, base, "experiment_log")
+                                        .select("run_seq").distinct())
+    assert every.count() == every.distinct().count()
+    assert models.select("model_id").distinct().count() == len(expected)
+
+
+def test_a_month_changes_nothing_that_its_models_are_trained_on(spark):
+    featured = _featured(spark, {"A": 90, "B": 20})
+    start, end = dt.date(2020, 3, 1), dt.date(2020, 4, 1)
+    samples = samples_around(featured, 3, start, end)
+    changed = featured.withColumn("volume", F.when(F.col("trade_date") >= F.lit(start), 7)
+                                  .otherwise(F.col("volume")).cast("bigint"))
+    train = samples.where("split = 'train'")
+    assert train.exceptAll(samples_around(changed, 3, start, end).where("split = 'train'")).isEmpty()
+    assert {r["symbol"] for r in samples.select("symbol").distinct().collect()} == {"A"}
+    assert [r["count"] for r in train.groupBy("fold").count().orderBy("fold").collect()] == [20, 20, 19]

@@ -17,7 +17,7 @@ from marketframe.operators.directory import (
 from marketframe.operators.experiments import best_runs, run_to_publish
 from marketframe.operators.features import featured_bars, featured_bars_partial, variant_diff
 from marketframe.operators.models import served_models
-from marketframe.operators.requests import predict_volume
+from marketframe.operators.requests import predict_volume, served_accuracy
 from marketframe.operators.rolling import (
     moving_average, rolling_median, rolling_median_approx)
 from marketframe.operators.samples import scaled_columns
@@ -402,3 +402,24 @@ def test_asof_scoring_uses_the_model_in_force_at_send_time(spark):
            for r in predict_volume_asof(reqs, valid_models(models)).collect()}
     assert got == {0: (None, "no_model"), 1: (9, None), 2: (9, None), 3: (7, None),
                    4: (7, None), 5: (None, "no_model"), 6: (7, None)}
+
+
+def test_served_volumes_meet_the_next_traded_one(spark):
+    day, at = dt.date, dt.datetime
+    bars = spark.createDataFrame(
+        [("A", day(2026, 1, 2), 100), ("A", day(2026, 1, 5), 200), ("A", day(2026, 1, 6), None),
+         ("A", day(2026, 1, 7), 50), ("B", day(2026, 1, 2), 7)],
+        "symbol string, trade_date date, volume long")
+    asked = [("A", at(1970, 1, 1), 90, None), ("A", at(2026, 1, 2, 23), 210, None),
+             ("A", at(2026, 1, 4), 170, None), ("A", at(2026, 1, 3), None, "bad_input"),
+             ("A", at(2026, 1, 5), 1, None),  # the next bar has no volume
+             ("A", at(9999, 12, 30), 1, None), ("B", at(2026, 1, 2), 1, None),
+             ("b", at(2026, 1, 1), 1, None), (None, at(2026, 1, 1), None, "no_model")]
+    answers = spark.createDataFrame(
+        asked, "symbol string, sent_at timestamp, predicted_volume long, error string")
+    found = {(r["symbol"], r["target_date"]): r for r in served_accuracy(answers, bars).collect()}
+    assert set(found) == {("A", day(2026, 1, 2)), ("A", day(2026, 1, 5))}
+    both = found["A", day(2026, 1, 5)]
+    assert (both["n_requests"], both["actual_volume"], both["mean_predicted"]) == (2, 200, 190)
+    assert both["rmse"] == pytest.approx(((10**2 + 30**2) / 2) ** 0.5)
+    assert found["A", day(2026, 1, 2)]["rmse"] == 10
