@@ -131,7 +131,8 @@ def samples_around(featured: DataFrame, folds: int, start: dt.date, end: dt.date
     """
     seen = F.col("trade_date") < F.lit(start)
     split = F.when(seen, "train").otherwise("test")
-    samples = _samples_in_order(featured.where(F.col("trade_date") < F.lit(end)), seen, split, folds)
+    known = featured.where(F.col("trade_date") < F.lit(end))
+    samples = _samples_in_order(known, seen, split, folds)
     return (samples.withColumn("n_test", F.count_if(F.col("split") == "test").over(_whole_series()))
             .where("n_test > 0").drop("n_test"))
 

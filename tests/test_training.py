@@ -267,6 +267,8 @@ def test_a_month_changes_nothing_that_its_models_are_trained_on(spark):
     changed = featured.withColumn("volume", F.when(F.col("trade_date") >= F.lit(start), 7)
                                   .otherwise(F.col("volume")).cast("bigint"))
     train = samples.where("split = 'train'")
-    assert train.exceptAll(samples_around(changed, 3, start, end).where("split = 'train'")).isEmpty()
+    again = samples_around(changed, 3, start, end).where("split = 'train'")
+    assert train.exceptAll(again).isEmpty()
     assert {r["symbol"] for r in samples.select("symbol").distinct().collect()} == {"A"}
-    assert [r["count"] for r in train.groupBy("fold").count().orderBy("fold").collect()] == [20, 20, 19]
+    folds = train.groupBy("fold").count().orderBy("fold").collect()
+    assert [r["count"] for r in folds] == [20, 20, 19]
