@@ -10,7 +10,8 @@ from marketframe.operators import lstm_net
 from marketframe.functions.lstm import unit_coefficients
 from marketframe.operators.models import with_scaled_output
 from marketframe.operators.samples import dated_samples, one_step_samples, samples_around
-from marketframe.operators.training import cross_validate, rank_candidates, tune_and_train
+from marketframe.operators.training import (
+    cross_validate, rank_candidates, tune_and_train)
 from marketframe.plans import training
 from marketframe.plans.features import load_featured_bars
 from marketframe.schemas import FEATURED_BARS
@@ -182,6 +183,21 @@ def test_one_step_path_equals_the_general_path():
     assert np.allclose(fast.val_loss, slow.val_loss, rtol=1e-9)
 
 
+def test_fits_made_together_equal_single_ones():
+    rng = np.random.default_rng(12)
+    xv, yv = rng.random((20, 1, 2)), rng.random(20)
+    fits = [lstm_net.Fit(rng.random((n, 1, 2)), rng.random(n), 6, dropout, 16, 7, 0.01 / (k + 1), k,
+                         xv, yv)
+            for k, (n, dropout) in enumerate([(70, 0.3), (71, 0.0), (70, 0.5), (64, 0.1), (65, 0.1)])]
+    for f, found in zip(fits, lstm_net.fit_all(fits), strict=True):
+        alone = lstm_net._fit_general(f.x, f.y, f.units, f.dropout, f.batch_size, f.epochs,
+                                      f.learning_rate, f.seed, xv, yv)
+        for a, b in zip(found.params.arrays(), alone.params.arrays(), strict=True):
+            assert np.allclose(a, b, rtol=1e-9, atol=1e-12)
+        assert np.allclose(found.train_loss, alone.train_loss, rtol=1e-9)
+        assert np.allclose(found.val_loss, alone.val_loss, rtol=1e-9)
+
+
 def test_held_out_errors_in_shares_follow_the_scaled_scores(spark):
     rows = training.held_out_scores(spark, scale_dir("sf0.001")).collect()
     assert rows
