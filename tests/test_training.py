@@ -11,7 +11,7 @@ from marketframe.functions.lstm import unit_coefficients
 from marketframe.operators.models import with_scaled_output
 from marketframe.operators.samples import dated_samples, one_step_samples, samples_around
 from marketframe.operators.training import (
-    cross_validate, rank_candidates, tune_and_train)
+    cross_validate, deal_candidates, rank_candidates, tune_and_train)
 from marketframe.plans import training
 from marketframe.plans.features import load_featured_bars
 from marketframe.schemas import FEATURED_BARS
@@ -198,6 +198,16 @@ def test_fits_made_together_equal_single_ones():
         assert np.allclose(found.val_loss, alone.val_loss, rtol=1e-9)
 
 
+def test_candidates_of_one_shape_are_dealt_together():
+    cands = [dict(CANDIDATE, candidate_id=k, num_units=u, learning_rate=r)
+             for k, (u, r) in enumerate((u, r) for r in (0.1, 0.01, 0.001) for u in (2, 4, 8))]
+    dealt = deal_candidates(cands, 3)
+    assert sorted(c["candidate_id"] for part in dealt for c in part) == list(range(9))
+    assert [len({c["num_units"] for c in part}) for part in dealt] == [1, 1, 1]
+    assert len(deal_candidates([dict(CANDIDATE, candidate_id=k) for k in range(8)], 4)) == 4
+    assert deal_candidates([], 4) == []
+
+
 def test_held_out_errors_in_shares_follow_the_scaled_scores(spark):
     rows = training.held_out_scores(spark, scale_dir("sf0.001")).collect()
     assert rows
