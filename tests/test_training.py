@@ -14,6 +14,7 @@ from marketframe.operators.training import (
     cross_validate, deal_candidates, rank_candidates, tune_and_train)
 from marketframe.plans import training
 from marketframe.plans.features import load_featured_bars
+from marketframe.plans.samples import samples_to_stage
 from marketframe.schemas import FEATURED_BARS
 from marketframe.sources.tables import read_table
 from tests.conftest import assert_same_rows, duck_for, scale_dir
@@ -208,6 +209,12 @@ def test_candidates_of_one_shape_are_dealt_together():
     assert deal_candidates([], 4) == []
 
 
+def test_samples_are_stored_without_a_folder_for_each_symbol(spark, tmp_path):
+    stored = samples_to_stage(_featured(spark, {f"S{k}": 5 for k in range(40)}), str(tmp_path / "s"))
+    assert stored.select("symbol").distinct().count() == 40
+    assert len(stored.inputFiles()) < 40
+
+
 def test_held_out_errors_in_shares_follow_the_scaled_scores(spark):
     rows = training.held_out_scores(spark, scale_dir("sf0.001")).collect()
     assert rows
