@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from marketframe.operators.samples import one_step_samples, sample_sizes
-from marketframe.plans.features import load_featured_bars
+from marketframe.plans.features import build_features_partial, load_featured_bars
 from tests.conftest import scale_dir
 
 
@@ -53,3 +53,8 @@ def test_samples_pair_previous_features_with_current_volume(spark):
     samples = one_step_samples(featured)
     row = samples.agg(F.min(F.size("x")), F.max(F.size("x"))).first()
     assert row[0] == row[1] == 1
+
+
+def test_partial_features_are_one_plain_table(spark):
+    stored = build_features_partial(spark, scale_dir("sf0.01"))
+    assert len(stored.inputFiles()) < stored.select("symbol").distinct().count()
