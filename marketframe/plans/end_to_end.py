@@ -6,9 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.plans.bars import ingest_to_stage
+from marketframe.operators.features import featured_bars
+from marketframe.plans.bars import ingest_to_table
 from marketframe.plans.experiments import publish_runs
-from marketframe.plans.features import features_to_stage
+from marketframe.plans.features import features_to_table
 from marketframe.plans.training import SHIPPED_GRID, grid_candidates, next_ids, train_and_record
 from marketframe.schemas import EXPERIMENT_LOG
 from marketframe.session import new_work_dir
@@ -24,8 +25,8 @@ def ml_end_to_end(spark: SparkSession, base_dir: str, grid_id: int = SHIPPED_GRI
     returned.
     """
     root = new_work_dir(spark, "ml_end_to_end")
-    processed = ingest_to_stage(spark, base_dir, f"{root}/processed_bars")
-    featured = features_to_stage(processed, f"{root}/featured_bars")
+    processed = ingest_to_table(spark, base_dir, f"{root}/processed_bars")
+    featured = features_to_table(featured_bars(processed), f"{root}/featured_bars")
     log_path = f"{root}/experiment_log"
     read_table(spark, base_dir, "experiment_log").write.mode("errorifexists").parquet(log_path)
     candidates, folds = grid_candidates(spark, base_dir, grid_id)
