@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from marketframe.operators import lstm_net
 from marketframe.operators.samples import lagged_sequences, shuffle_key, split_of
+from marketframe.session import cut_lineage
 
 UNITS = 16
 EPOCHS = 60
 LEARNING_RATE = 0.03
 DECAY = (0.9, 0.999)
+BLOCK = 512  # samples whose gradient is taken at once, so that its arrays stay in cache
 PREDICTIONS = "symbol string, trade_date date, model_id long, predicted_scaled double, " \
               "predicted_volume double"
 
@@ -98,27 +100,45 @@ def _scaling(train: DataFrame) -> dict:
             "y_min": row["y"], "y_max": row["y"] + row["y_sd"]}
 
 
-def _epoch(samples: DataFrame, params: lstm_net.LSTMParams, scaling: dict) -> dict[str, tuple]:
-    """Per split the number of samples, their squared error, and for train rows the gradient."""
+def _packed(samples: DataFrame, scaling: dict) -> DataFrame:
+    """Scaled samples in blocks of up to ``BLOCK``: ``split``, the steps' ``x`` and ``y`` as bytes.
+
+    Made once and read in every epoch, which then has no rows to convert.
+    """
     low, high = np.array(scaling["x_min"]), np.array(scaling["x_max"])
     y_low, y_span = scaling["y_min"], float(span(scaling["y_min"], scaling["y_max"]))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: dict[str, np.ndarray] = {}
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for split, rows in batch.groupby("split"):
                 x = (sequences_of(rows) - low) / span(low, high)
                 y = (rows["y"].to_numpy() - y_low) / y_span
+                cuts = range(0, len(y), BLOCK)
+                yield pd.DataFrame({"split": split, "x": [x[k:k + BLOCK].tobytes() for k in cuts],
+                                    "y": [y[k:k + BLOCK].tobytes() for k in cuts]})
+
+    return cut_lineage(samples.select("split", "x", "y")
+                       .mapInPandas(pack, "split string, x binary, y binary"))
+
+
+def _epoch(blocks: DataFrame, params: lstm_net.LSTMParams) -> dict[str, tuple]:
+    """Per split the number of samples, their squared error, and for train rows the gradient."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for split, x, y in zip(batch["split"], batch["x"], batch["y"], strict=True):
+                y = np.frombuffer(y)
+                x = np.frombuffer(x).reshape(len(y), -1, 2)
                 if split == "train":
                     loss, grads = lstm_net.gradients(params, x, y)
                 else:
                     loss, grads = float(np.mean((lstm_net.predict(params, x) - y) ** 2)), []
-                part = len(rows) * np.concatenate([[1.0, loss], *(g.ravel() for g in grads)])
+                part = len(y) * np.concatenate([[1.0, loss], *(g.ravel() for g in grads)])
                 total[split] = total.get(split, 0.0) + part
         if total:
             yield pd.DataFrame({"split": list(total), "sums": [s.tolist() for s in total.values()]})
 
-    parts = samples.mapInPandas(run, "split string, sums array<double>").collect()
+    parts = blocks.mapInPandas(run, "split string, sums array<double>").collect()
     return {split: np.sum(sorted(p["sums"] for p in parts if p["split"] == split), axis=0)
             for split in {p["split"] for p in parts}}
 
@@ -132,13 +152,14 @@ def fit_shared(samples: DataFrame, units: int = UNITS, epochs: int = EPOCHS,
     """
     samples = samples.where("split != 'test'")
     scaling = _scaling(samples.where("split = 'train'"))
+    blocks = _packed(samples, scaling)
     params = lstm_net.init_params(2, units, np.random.default_rng(seed))
     weights = np.concatenate([a.ravel() for a in params.arrays()])
     cuts = np.cumsum([a.size for a in params.arrays()])[:-1]
     shapes = [a.shape for a in params.arrays()]
     mean, square, losses = np.zeros_like(weights), np.zeros_like(weights), []
     for epoch in range(1, epochs + 1):
-        sums = _epoch(samples, params, scaling)
+        sums = _epoch(blocks, params)
         n, loss, *gradient = sums["train"]
         val = sums.get("val")
         losses.append((epoch, loss / n, None if val is None else float(val[1] / val[0])))

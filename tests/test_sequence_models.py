@@ -85,3 +85,15 @@ def test_sorted_history_keeps_medians():
         held = values[-20:]
         assert past.median() == median(held)
         assert past.deviation() == median(abs(v - median(held)) for v in held)
+
+
+def test_sequences_are_packed_once_for_all_epochs(spark):
+    rows = [("train" if k % 3 else "val", [float(k + j) for j in range(6)], float(k))
+            for k in range(1600)]
+    samples = spark.createDataFrame(rows, "split string, x array<double>, y double")
+    scaling = {"x_min": [0.0, 0.0], "x_max": [2.0, 2.0], "y_min": 0.0, "y_max": 4.0}
+    blocks = sequence_models._packed(samples, scaling).collect()
+    assert all(0 < len(b["y"]) <= 8 * sequence_models.BLOCK for b in blocks)
+    found = sorted((b["split"], y * 4, *(x * 2)) for b in blocks for y, x in zip(
+        np.frombuffer(b["y"]), np.frombuffer(b["x"]).reshape(-1, 6), strict=True))
+    assert found == sorted((split, y, *x) for split, x, y in rows)
