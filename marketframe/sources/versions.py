@@ -4,9 +4,11 @@ A publication writes the rows of the symbols that it replaces to a new layer and
 says in which layer each symbol's rows of each stage are.  One commit puts the list in force.  Until
 then readers see the version before, and every version stays readable.
 
-    data/<stage>/layer=<id>/symbol=<symbol>/   rows
-    owners/<id>/                               the list of a version: stage, symbol, layer
-    log/                                       commits: a new version, or an earlier one set back
+    data/<stage>/layer=<id>/   rows of all symbols of a layer, in files clustered by symbol
+    owners/<id>/               the list of a version: stage, symbol, layer
+    log/                       commits: a new version, or an earlier one set back
+
+A layer has no folder for each symbol, since every reader would have to list them all.
 """
 
 from __future__ import annotations
@@ -44,11 +46,10 @@ def publish(root: str, stages: dict[str, DataFrame], replaced: DataFrame | None
     spark = next(iter(stages.values())).sparkSession
     layer, written = uuid.uuid4().hex, None
     for name, rows in stages.items():
-        (rows.repartition("symbol").sortWithinPartitions("symbol")
-         .write.partitionBy("symbol").parquet(f"{root}/data/{name}/layer={layer}"))
-        own = (spark.read.schema(T.StructType([*rows.schema, T.StructField("layer", T.StringType())]))
-               .parquet(f"{root}/data/{name}").where(F.col("layer") == layer)
-               .select(F.lit(name).alias("stage"), "symbol", "layer").distinct())
+        folder = f"{root}/data/{name}/layer={layer}"
+        rows.repartition("symbol").sortWithinPartitions("symbol").write.parquet(folder)
+        own = (spark.read.schema(rows.schema).parquet(folder).select("symbol").distinct()
+               .select(F.lit(name).alias("stage"), "symbol", F.lit(layer).alias("layer")))
         written = own if written is None else written.unionByName(own)
     while True:
         commits = read_commits(spark, f"{root}/log")
@@ -77,13 +78,16 @@ def read_version(spark: SparkSession, root: str, stage: str, schema: T.StructTyp
                  version: int | None = None) -> DataFrame:
     """A stage as published in ``version``, by default the current one.
 
-    The list of symbols is joined on the partition columns, so only its files are read.
+    Only the layers on the version's list are read.
     """
     lists, current = versions(spark, root)
     owners = _owners(spark, root, lists[version or current]).where(F.col("stage") == stage)
     layers = [r["layer"] for r in owners.select("layer").distinct().collect()]
+    if not layers:
+        return spark.createDataFrame([], schema)
     layered = T.StructType([*schema, T.StructField("layer", T.StringType())])
-    rows = spark.read.schema(layered).parquet(f"{root}/data/{stage}").where(
-        F.col("layer").isin(layers))
+    folder = f"{root}/data/{stage}"
+    rows = spark.read.schema(layered).option("basePath", folder).parquet(
+        *[f"{folder}/layer={layer}" for layer in layers])
     return rows.join(owners.select("symbol", "layer"), ["symbol", "layer"], "left_semi").select(
         schema.fieldNames())

@@ -52,6 +52,14 @@ def test_versions_replace_symbols_at_once_and_stay_readable(spark):
         versions.set_back(spark, root, 9)
 
 
+def test_files_of_a_version_do_not_grow_with_its_symbols(spark):
+    root = tempfile.mkdtemp(prefix="versions-")
+    rows = stages(spark, [f"S{k}" for k in range(40)], 1)
+    versions.publish(root, rows)
+    found = versions.read_version(spark, root, "a", rows["a"].schema)
+    assert found.count() == 80 and len(found.inputFiles()) < 40
+
+
 def test_a_stopped_publication_leaves_the_current_version(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="versions-")
     first = stages(spark, ["A", "B"], 1)
