@@ -7,8 +7,9 @@ import tempfile
 import pytest
 
 from marketframe.operators.features import featured_bars
+from marketframe.operators.samples import one_step_samples
 from marketframe.plans import bars, features, models, requests
-from marketframe.schemas import PROCESSED_BARS
+from marketframe.schemas import FEATURED_BARS, PROCESSED_BARS
 from marketframe.sources.stages import read_stage, write_stage
 from tests.conftest import scale_dir
 
@@ -31,6 +32,16 @@ def test_features_from_stored_bars_take_one_exchange(spark):
     assert initial.count("Exchange hashpartitioning") == 1
 
 
+def test_mean_and_median_share_one_window_aggregate(spark):
+    plan = plan_of(featured_bars(spark.createDataFrame([], PROCESSED_BARS)))
+    assert plan.count("specifiedwindowframe(RowFrame, -29") == 1
+
+
+def test_sample_ranges_are_computed_once(spark):
+    plan = plan_of(one_step_samples(spark.createDataFrame([], FEATURED_BARS)))
+    assert plan.count("min(") == plan.count("max(") == 3
+
+
 def test_directory_lookup_is_a_broadcast_join(spark):
     plan = plan_of(bars.load_processed_bars(spark, scale_dir("sf0.01")))
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan

@@ -19,7 +19,7 @@ from marketframe.operators.features import featured_bars, featured_bars_partial,
 from marketframe.operators.models import served_models
 from marketframe.operators.requests import predict_volume, served_accuracy
 from marketframe.operators.rolling import (
-    moving_average, rolling_median, rolling_median_approx)
+    mean_value, median_value, moving_average, recent_values, rolling_median, rolling_median_approx)
 from marketframe.operators.samples import scaled_columns
 from marketframe.schemas import (
     BAR_LINES, FEATURED_BARS, PREDICT_REQUESTS, PROCESSED_BARS, SYMBOL_META, VOLUME_MODELS)
@@ -81,6 +81,15 @@ def test_approximate_median_stays_within_one_rank(spark):
         assert any(abs(k - mid) <= 1 for k in ranks)
 
 
+@pytest.mark.parametrize("min_periods", [1, 3, 4])
+def test_statistics_of_recent_values_equal_their_windows(spark, min_periods):
+    df = _series(spark, [None, 7, 3, None, None, None, None, 8, 8, 1, -5, 2**40 + 1, 6, 0])
+    recent = df.withColumn("recent", recent_values("volume", 4))
+    for value, window in ((mean_value, moving_average), (median_value, rolling_median)):
+        assert (_column(recent, value(F.col("recent"), min_periods))
+                == _column(df, window("volume", 4, min_periods)))
+
+
 def _bars(spark, lengths, name="Name"):
     rows = []
     for symbol, n in lengths.items():
