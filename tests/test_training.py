@@ -11,7 +11,7 @@ from marketframe.functions.lstm import unit_coefficients
 from marketframe.operators.models import with_scaled_output
 from marketframe.operators.samples import dated_samples, one_step_samples, samples_around
 from marketframe.operators.training import (
-    cross_validate, deal_candidates, rank_candidates, tune_and_train)
+    cross_validate, deal_candidates, rank_candidates, training_partitions, tune_and_train)
 from marketframe.plans import training
 from marketframe.plans.features import load_featured_bars
 from marketframe.plans.samples import samples_to_stage
@@ -209,6 +209,11 @@ def test_candidates_of_one_shape_are_dealt_together():
     assert deal_candidates([], 4) == []
 
 
+def test_tasks_do_not_grow_with_the_number_of_symbols(spark):
+    assert [training_partitions(spark, groups) for groups in (0, 1, 2)] == [1, 1, 2]
+    assert training_partitions(spark, 100_000) >= 100_000 // 32
+
+
 def test_samples_are_stored_without_a_folder_for_each_symbol(spark, tmp_path):
     stored = samples_to_stage(_featured(spark, {f"S{k}": 5 for k in range(40)}), str(tmp_path / "s"))
     assert stored.select("symbol").distinct().count() == 40
