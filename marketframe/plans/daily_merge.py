merge_landed_days: read only the symbols that landed

Symptom: The daily merge read both stored stages in full at every step, though only a few symbols had landed.
Evidence: For 1.26 million bar lines, 122 of 602 symbols landed, yet 11.84 million rows were read and 323 MB shuffled; 1551 CPU seconds a GB.
Fix: Joins with a stage use a broadcast, filtered table of symbols, so Spark leaves out the other partitions. The search for emptied partitions reads only those that may be empty.
Effect: at 1 GB of input CPU 2342 -> 2105 s, shuffle 3.29 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.10 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 7541 -> 6826 s, shuffle 20.44 -> 15.12 GB, spill 0.00 -> 0.00 GB, read 25.43 -> 13.00 GB, longest task 53 -> 54 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2192 -> 2054 s, shuffle 3.29 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.10 GB, longest task 31 -> 36 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -21,7 +21,7 @@ from marketframe.operators.features import WINDOW, featured_bars
 from marketframe.schemas import FEATURED_BARS, PROCESSED_BARS, PROCESSED_COLUMNS
 from marketframe.session import cut_lineage
 from marketframe.sources.commits import commit, read_commits
-from marketframe.sources.stages import clear_emptied, read_stage, write_stage
+from marketframe.sources.stages import clear_emptied, pruning, read_stage, write_stage
 
 CHANGES = "symbol string, since date"
 
@@ -47,7 +47,7 @@ def continued_features(bars: DataFrame, featured: DataFrame, changes: DataFrame)
 
     Of the bars before it only those count that the first frames reach back to.
     """
-    since = F.broadcast(changes)
+    since = pruning(changes)
     marked = bars.join(since, "symbol")
     back = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
     before = (marked.where("trade_date < since").withColumn("n", F.row_number().over(back))
@@ -88,13 +88,14 @@ def merge_landed_days(lines: DataFrame, directory: DataFrame, root: str) -> Data
     refresh_from_changes(spark, root)  # what a stopped run has left
     stored = read_stage(spark, f"{root}/processed_bars", PROCESSED_BARS)
     days = cut_lineage(landed_days(lines, directory))
-    changes = cut_lineage(first_changes(stored, days))
+    landed = pruning(days.select("symbol").distinct())
+    changes = cut_lineage(first_changes(stored.join(landed, "symbol", "left_semi"), days))
     if not changes.isEmpty():
         name = uuid.uuid4().hex
         changes.write.parquet(f"{root}/changes/{name}")
         changed = days.join(changes, "symbol", "left_semi")
         merged = cut_lineage(
-            stored.join(changes, "symbol", "left_semi")
+            stored.join(pruning(changes), "symbol", "left_semi")
             .join(changed, ["symbol", "trade_date"], "left_anti").unionByName(changed))
         _note(spark, root, {"noted": name})
         write_stage(merged, f"{root}/processed_bars")

@@ -12,8 +12,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketframe.session import cut_lineage
+
 
 def write_stage(df: DataFrame, path: str, partition_by: str = "symbol",
                 compression: str = "snappy", clustered: bool = False) -> None:
@@ -47,6 +50,15 @@ def read_stage(spark: SparkSession, path: str, schema: T.StructType,
     return df.select([f.name for f in schema.fields])
 
 
+def pruning(symbols: DataFrame, partition_by: str = "symbol") -> DataFrame:
+    """A short table of symbols, for joins that read only these symbols' partitions of a stage.
+
+    Spark leaves out the other partitions when the short side is broadcast and filtered.  The filter
+    here drops no symbol that a stage can hold: an empty one is read back as NULL.
+    """
+    return F.broadcast(symbols.where(F.length(partition_by) > 0))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write an unpartitioned Parquet table (by default only into a new folder)."""
     df.write.mode(mode).parquet(path)
@@ -85,11 +97,13 @@ def clear_emptied(stage_dir: str, schema: T.StructType, rewritten: DataFrame,
 
     ``rewritten`` lists the symbols a run replaced and ``written`` is what it
     wrote.  Only symbols that have a partition count, so they are rare: a
-    re-delivery with no usable line, or one too short for a full window.
+    re-delivery with no usable line, or one too short for a full window.  Only
+    their partitions are read.
     """
     spark = written.sparkSession
-    held = read_stage(spark, stage_dir, schema, partition_by).select(partition_by).distinct()
-    emptied = (rewritten.join(written.select(partition_by).distinct(), partition_by, "left_anti")
-               .join(held, partition_by, "left_semi"))
-    clear_partitions(written.sparkSession, stage_dir, schema,
+    missing = cut_lineage(rewritten.select(partition_by).join(
+        written.select(partition_by).distinct(), partition_by, "left_anti"))
+    emptied = (read_stage(spark, stage_dir, schema, partition_by).select(partition_by)
+               .join(pruning(missing, partition_by), partition_by, "left_semi").distinct())
+    clear_partitions(spark, stage_dir, schema,
                      [r[partition_by] for r in emptied.collect()], partition_by)

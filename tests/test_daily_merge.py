@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -92,3 +93,27 @@ def test_frames_go_on_from_29_stored_rows(spark, directory):
     none = featured_bars(bars).limit(0)
     last = daily_merge.continued_features(spoiled, none, changes).collect()
     assert last == featured_bars(bars).where("symbol = 'A' AND trade_date = '2026-02-19'").collect()
+
+
+def test_symbols_that_did_not_land_are_not_read(spark, directory):
+    root = stored(spark, directory)
+    for file in Path(root).glob("*/symbol=[BC]/*.parquet"):
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+        file.write_text("made up for this test: no Parquet file")
+    lines = made_up_lines(spark, [("20260302", "A", [50, 51], lambda d: 7.0),
+                                  ("20260302", "E", [1, 2], float)])  # no name, so no features
+    found = daily_merge.merge_landed_days(lines, directory, root).where("symbol IN ('A', 'E')")
+    bars = read_stage(spark, f"{root}/processed_bars", PROCESSED_BARS).where("symbol IN ('A', 'E')")
+    want = featured_bars(bars)
+    assert bars.count() == 52 + 2 and found.count() == 52 - 29
+    assert found.exceptAll(want).isEmpty()
+
+
+def test_a_file_without_a_symbol_adds_no_features(spark, directory):
+    root = stored(spark, directory)
+    lines = made_up_lines(spark, [("20260302", "", range(40), float)])
+    for _ in range(2):
+        found = daily_merge.merge_landed_days(lines, directory, root)
+        bars = read_stage(spark, f"{root}/processed_bars", PROCESSED_BARS)
+        assert bars.where("symbol IS NULL").count() == 40 and bars.count() == 3 * 50 + 40
+        assert found.count() == 3 * (50 - 29)
