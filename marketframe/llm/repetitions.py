op11_periodic_runs: compress repeated texts in fewer, cheaper rounds

Symptom: Most of the query's CPU time went into the Python search for periodic runs, in numbering words and building the grammar.
Evidence: 328 CPU seconds a GB on 0.51 GB, 275 of them in Python. Pairs of equal frequency were ranked by word number, so a copied text of new words shrank by one pair a round.
Fix: Equally frequent pairs get a random order with a fixed seed, Arrow numbers the words, and places are marked or sorted once instead of sorted again. Every document still goes through the grammar, and the runs found are the same.
Effect: at 0.6 GB of input CPU 421 -> 316 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 2789 -> 1818 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 6.36 GB, longest task 69 -> 49 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 278 -> 257 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -63,8 +63,9 @@ def compress(words: np.ndarray, ends: np.ndarray) -> tuple[Grammar, np.ndarray]:
     """The grammar of the documents whose words end at ``ends``, and the symbol of each one.
 
     Of overlapping pairs the more frequent one is replaced first, and pairs that don't compete are
-    replaced in the same round.  What is left when no pair recurs is paired in turn.  Documents must
-    not be empty.
+    replaced in the same round.  Equally frequent ones are put in a random order: by their words,
+    ranks could rise all along a repeated text, and a round would replace only its last pair.  What
+    is left when no pair recurs is paired in turn.  Documents must not be empty.
     """
     n = len(words)
     grammar, text = Grammar(int(words.max()) + 1), words.astype(np.int64)
@@ -72,11 +73,12 @@ def compress(words: np.ndarray, ends: np.ndarray) -> tuple[Grammar, np.ndarray]:
     after[ends - 1], before[np.append(0, ends[:-1])] = n, n
     rank, gone = np.full(n + 1, -1), np.zeros(n + 1, bool)
     gone[n] = True
+    random = np.random.default_rng(0)
     live = np.flatnonzero(after[:n] < n)  # where a pair may recur
     while len(live):
         pairs = (text[live] << 32) + text[after[live]]
         _, number, count = np.unique(pairs, return_inverse=True, return_counts=True)
-        count = count[number]
+        count, number = count[number], random.permutation(len(count))[number]
         live, number, count = (x[count > 1] for x in (live, number, count))
         rank[live] = count * n + number
         best = live[(rank[live] >= rank[before[live]]) & (rank[live] >= rank[after[live]])]
@@ -88,8 +90,10 @@ def compress(words: np.ndarray, ends: np.ndarray) -> tuple[Grammar, np.ndarray]:
         gone[second] = True
         after[at] = after[second]
         before[after[at]] = at
-        live = np.unique(np.concatenate([live, at, before[at]]))
-        live = live[~gone[live]]
+        changed = np.zeros(n + 1, bool)
+        for places in (live, at, before[at]):
+            changed[places] = True
+        live = np.flatnonzero(changed & ~gone)
         live = live[after[live] < n]
     place = np.flatnonzero(~gone)
     text, document = text[place], np.searchsorted(ends, place, "right")
@@ -121,9 +125,8 @@ def search_seams(words: np.ndarray, grammar: Grammar) -> np.ndarray:
     n, found = len(words), []
     pairs = (words[:-1] << 32) + words[1:]
     _, number = np.unique(pairs, return_inverse=True)
-    keys = number * n + np.arange(n - 1)
-    order = np.argsort(keys, kind="stable")  # all places of each pair of words in turn
-    keys, nth = keys[order], np.empty(n - 1, np.int64)
+    keys = np.sort(number * n + np.arange(n - 1))  # all places of each pair of words in turn
+    order, nth = keys % n, np.empty(n - 1, np.int64)
     nth[order] = np.arange(n - 1)
     large = np.flatnonzero(grammar.lengths >= MIN_WORDS)
     start = grammar.place[large]
@@ -192,8 +195,8 @@ def largest(runs: np.ndarray) -> np.ndarray:
 def find_runs(texts: list[list[bytes]]) -> list[np.ndarray]:
     """For each text, rows of start, length and period of its runs, by start and period."""
     found = [np.zeros((0, 3), np.int64)] * len(texts)
-    number: dict[bytes, int] = {}
-    words = np.array([number.setdefault(w, len(number)) for t in texts for w in t], np.int64)
+    words = pa.array([w for t in texts for w in t], pa.binary()).dictionary_encode().indices
+    words = words.to_numpy().astype(np.int64)
     full = [i for i, t in enumerate(texts) if t]
     if len(words) < MIN_WORDS:
         return found

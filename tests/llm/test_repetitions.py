@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from marketframe.llm import repetitions
@@ -47,6 +48,12 @@ def test_runs_of_many_texts_at_once(seed):
         assert repetitions.collapse(words, found) == b" ".join(plain_collapse(words, runs))
 
 
+def test_copies_of_a_text_are_compressed_in_few_rounds():
+    words = np.tile(np.arange(4096), 2)  # no word recurs within a copy
+    grammar, (first, second) = repetitions.compress(words, np.array([4096, 8192]))
+    assert first == second and len(grammar.rounds) < 100
+
+
 def test_repetition_report(spark, texts):
     rng = random.Random(5)
     rows = list(texts.items()) + [(-i, b" ".join(periodic_words(rng)).decode()) for i in range(1, 60)]
